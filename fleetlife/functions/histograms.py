@@ -1,0 +1,249 @@
+"""The two halves of one boosting aggregation: sums over a block of rows, and trees from their totals.
+
+Everything that touches rows (`Stage.measure`) is a sum, so `operators.boosting` can let Spark add it
+up over any number of blocks. Everything else (`Stage.advance`) sees only totals, whose size depends
+on the settings and never on the data.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+_NO_SPLIT = 255
+_MAX_DEPTH = 10
+_MAX_STAGE_LEAVES = 4096
+
+# Residuals are summed as multiples of this step. Such sums are exact, so the order of addition,
+# and with it the partitioning of the rows, cannot change a model.
+_RESIDUAL_STEP = 2.0**-20
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """Parameters of squared-error gradient boosting.
+
+    Every tree draws its own `row_share` of the rows and `feature_share` of the features. The trees of
+    one stage look for their splits together, in the residuals at the start of the stage; their leaves
+    are then fitted one tree after the other. `trees_per_stage=1` is boosting one tree at a time.
+    """
+
+    n_trees: int = 300
+    learning_rate: float = 0.02
+    max_depth: int = 6
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    seed: int = 42
+    leaf_penalty: float = 1.0
+    n_bins: int = 32
+    trees_per_stage: int = 25
+
+    def __post_init__(self) -> None:
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
+            raise ValueError("learning_rate, row_share and feature_share must lie in (0, 1]")
+        if min(self.n_trees, self.trees_per_stage, self.leaf_penalty) <= 0:
+            raise ValueError("n_trees, trees_per_stage and leaf_penalty must be positive")
+        if not (1 <= self.max_depth <= _MAX_DEPTH and 2 <= self.n_bins <= _NO_SPLIT):
+            raise ValueError(f"max_depth must lie in 1..{_MAX_DEPTH} and n_bins in 2..{_NO_SPLIT}")
+        if self.trees_per_stage << self.max_depth > _MAX_STAGE_LEAVES:
+            limit = _MAX_STAGE_LEAVES >> self.max_depth
+            raise ValueError(f"at depth {self.max_depth}, trees_per_stage can be at most {limit}")
+
+
+class RowBlock(NamedTuple):
+    """Training rows in compact form: bin numbers (features, rows), residuals and row key hashes."""
+
+    bins: np.ndarray
+    residual: np.ndarray
+    row_hash: np.ndarray
+
+
+def bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
+    """Per feature, the upper edges of all but the last of `n_bins` equally filled bins."""
+    return np.quantile(values, np.arange(1, n_bins) / n_bins, axis=1, method="lower").T
+
+
+def bin_numbers(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The bin of every value; a value on an edge belongs to the lower bin."""
+    return np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, values)], dtype=np.uint8)
+
+
+class Stage:
+    """Consecutive trees that grow together, a level per pass, with one more pass for their leaves.
+
+    Node i has the children 2i + 1 and 2i + 2. A node that is not worth splitting sends all rows left.
+    """
+
+    def __init__(self, settings: BoostSettings, tree_numbers: range, n_features: int) -> None:
+        self.settings, self.tree_numbers = settings, tree_numbers
+        self.level = 0
+        self.n_leaves = 2**settings.max_depth
+        sources = [np.random.default_rng([settings.seed, tree_no]) for tree_no in tree_numbers]
+        n_drawn = max(1, int(settings.feature_share * n_features))
+        self.candidates = np.sort([source.permutation(n_features)[:n_drawn] for source in sources])
+        self.scramblers = [source.integers(2**64, dtype=np.uint64) | 1 for source in sources]
+        inner = (len(tree_numbers), self.n_leaves - 1)
+        self.feature_no = np.zeros(inner, dtype=np.intp)
+        self.last_left_bin = np.full(inner, _NO_SPLIT, dtype=np.uint8)
+        self.is_measured = np.ones((len(tree_numbers), 2 * self.n_leaves - 1), dtype=bool)
+        self.leaf_value = np.zeros((len(tree_numbers), self.n_leaves))
+        self.leaf_cover = np.zeros_like(self.leaf_value)
+        self._parents = None
+
+    def __getstate__(self) -> dict:
+        """Leave the previous level's totals behind when the stage is sent to tasks."""
+        return {**vars(self), "_parents": None}
+
+    @property
+    def done(self) -> bool:
+        """Whether the trees have their splits and their leaves."""
+        return self.level > self.settings.max_depth
+
+    def measure(self, block: RowBlock) -> np.ndarray:
+        """The block's share of the totals that `advance` needs next."""
+        residual = np.rint(block.residual / _RESIDUAL_STEP) * _RESIDUAL_STEP
+        growing = self.level < self.settings.max_depth
+        return self._histograms(block, residual) if growing else self._leaf_sums(block, residual)
+
+    def advance(self, totals: np.ndarray) -> None:
+        """Take the next step from the sum of `measure` over all blocks."""
+        if self.level < self.settings.max_depth:
+            self._split(totals)
+        else:
+            self._fit_leaves(totals)
+        self.level += 1
+
+    def apply(self, block: RowBlock) -> RowBlock:
+        """The block with the finished trees taken out of its residuals."""
+        reached = (values[self._leaf_of(block, tree)] for tree, values in enumerate(self.leaf_value))
+        return block._replace(residual=block.residual - self.settings.learning_rate * sum(reached))
+
+    def _node_of(self, block: RowBlock, tree: int, levels: int) -> np.ndarray:
+        n_rows = len(block.residual)
+        cells, first_cell = block.bins.ravel(), self.feature_no[tree] * n_rows
+        node, row_no = np.zeros(n_rows, dtype=np.intp), np.arange(n_rows)
+        for _ in range(levels):
+            node = 2 * node + 1 + (cells[first_cell[node] + row_no] > self.last_left_bin[tree][node])
+        return node
+
+    def _leaf_of(self, block: RowBlock, tree: int) -> np.ndarray:
+        return self._node_of(block, tree, self.settings.max_depth) - (self.n_leaves - 1)
+
+    def _is_drawn(self, block: RowBlock, tree: int) -> np.ndarray:
+        """A tree's rows, by multiply-shift hashing: the same rows in every pass and after a retry."""
+        return (block.row_hash * self.scramblers[tree]) >> 32 < int(self.settings.row_share * 2**32)
+
+    def _histograms(self, block: RowBlock, residual: np.ndarray) -> np.ndarray:
+        """Row counts and residual sums by tree, feature, node and bin, for the smaller of two siblings."""
+        n_pairs, n_bins = max(1, 2**self.level // 2), self.settings.n_bins
+        totals = np.empty((2, *self.candidates.shape, n_pairs * n_bins))
+        for tree, candidates in enumerate(self.candidates):
+            node = self._node_of(block, tree, self.level)
+            rows = np.flatnonzero(self.is_measured[tree][node] & self._is_drawn(block, tree))
+            first_cell, weights = (node[rows] - (2**self.level - 1)) // 2 * n_bins, residual[rows]
+            for slot, feature in enumerate(candidates):
+                cell = first_cell + block.bins[feature][rows]
+                totals[0, tree, slot] = np.bincount(cell, None, n_pairs * n_bins)
+                totals[1, tree, slot] = np.bincount(cell, weights, n_pairs * n_bins)
+        return totals.ravel()
+
+    def _split(self, totals: np.ndarray) -> None:
+        """Give each node of the level the split that lowers the penalized squared error most."""
+        nodes = slice(2**self.level - 1, 2 ** (self.level + 1) - 1)
+        shape = (2, *self.candidates.shape, -1, self.settings.n_bins)
+        running = totals.reshape(shape).transpose(0, 1, 3, 2, 4).cumsum(axis=-1)
+        if self.level:
+            measured = self.is_measured[:, nodes, None, None]
+            siblings = self._parents - running
+            running = np.where(measured, running.repeat(2, axis=2), siblings.repeat(2, axis=2))
+        self._parents = running
+
+        def merit(side: np.ndarray) -> np.ndarray:
+            return side[1] ** 2 / (side[0] + self.settings.leaf_penalty)
+
+        whole = running[..., -1:]
+        gain = (merit(running) + merit(whole - running) - merit(whole)).reshape(*running.shape[1:3], -1)
+        slot, last_bin = np.divmod(gain.argmax(axis=-1), self.settings.n_bins)
+        tree, node = np.indices(slot.shape)
+        n_left, n_rows = running[0, tree, node, slot, last_bin], running[0, :, :, 0, -1]
+        splits = (gain.max(axis=-1) > 0) & (n_left > 0) & (n_left < n_rows)
+        self.feature_no[:, nodes] = self.candidates[tree, slot]
+        self.last_left_bin[:, nodes] = np.where(splits, last_bin, _NO_SPLIT)
+        left_child = 2 * (nodes.start + node) + 1
+        self.is_measured[tree, left_child] = splits & (2 * n_left <= n_rows)
+        self.is_measured[tree, left_child + 1] = ~self.is_measured[tree, left_child]
+
+    def _leaf_sums(self, block: RowBlock, residual: np.ndarray) -> np.ndarray:
+        """Per leaf: all rows, drawn rows, their residuals, and those shared with each earlier leaf."""
+        leaves = [self._leaf_of(block, tree) for tree in range(len(self.tree_numbers))]
+        parts, size = [], self.n_leaves
+        for tree, leaf in enumerate(leaves):
+            drawn = self._is_drawn(block, tree).astype(np.float64)
+            parts += [np.bincount(leaf, weights, size) for weights in (None, drawn, drawn * residual)]
+            parts += [np.bincount(earlier * size + leaf, drawn, size**2) for earlier in leaves[:tree]]
+        return np.concatenate(parts)
+
+    def _fit_leaves(self, totals: np.ndarray) -> None:
+        """Fit each tree to what the trees before it leave over, which the shared row counts tell."""
+        unread = totals.reshape(-1, self.n_leaves)
+        for tree in range(len(self.tree_numbers)):
+            (cover, n_drawn, residual), shared, unread = np.split(unread, [3, 3 + tree * self.n_leaves])
+            explained = (self.leaf_value[:tree].reshape(-1, 1) * shared).sum(axis=0)
+            left_over = residual - self.settings.learning_rate * explained
+            self.leaf_value[tree] = left_over / (n_drawn + self.settings.leaf_penalty)
+            self.leaf_cover[tree] = cover
+
+    def nodes(self, features: Sequence[str], edges: np.ndarray) -> pa.Table:
+        """The finished trees as model nodes. Missing values go where most training rows went."""
+        n_trees = len(self.tree_numbers)
+        widths = [2**level for level in range(self.settings.max_depth + 1)]
+        cover = np.hstack([self.leaf_cover.reshape(n_trees, width, -1).sum(axis=2) for width in widths])
+        value = np.hstack([self.leaf_value[:, :: self.n_leaves // width] for width in widths])
+        splits = self.last_left_bin != _NO_SPLIT
+        exists = np.hstack([np.ones((n_trees, 1), dtype=bool), splits.repeat(2, axis=1)])
+        tree, node = np.nonzero(exists)
+        is_leaf = ~np.pad(splits, ((0, 0), (0, self.n_leaves)))[tree, node]
+        inner = np.where(is_leaf, 0, node)
+        feature_no = self.feature_no[tree, inner]
+        threshold = edges[feature_no, np.where(is_leaf, 0, self.last_left_bin[tree, inner])]
+        return pa.table(
+            {
+                "tree_no": tree + self.tree_numbers.start,
+                "node_no": node,
+                "tree_weight": np.full(len(node), float(self.settings.learning_rate)),
+                "is_leaf": is_leaf,
+                "feature": np.where(is_leaf, "", np.array(features)[feature_no]),
+                "threshold": np.where(is_leaf, 0.0, threshold),
+                "left_no": np.where(is_leaf, -1, 2 * node + 1),
+                "right_no": np.where(is_leaf, -1, 2 * node + 2),
+                "missing_left": ~is_leaf & (2 * cover[tree, 2 * inner + 1] >= cover[tree, node]),
+                "leaf_value": np.where(is_leaf, value[tree, node], 0.0),
+                "cover": cover[tree, node].astype(np.int64),
+            }
+        )
+
+
+def stage_ranges(settings: BoostSettings, n_fitted: int, n_wanted: int) -> list[range]:
+    """The tree numbers of each stage that takes a model from `n_fitted` trees to `n_wanted`."""
+    numbers, step = range(n_fitted + 1, n_wanted + 1), settings.trees_per_stage
+    return [numbers[start : start + step] for start in range(0, len(numbers), step)]
+
+
+def starting_nodes(mean_label: float, n_rows: int) -> pa.Table:
+    """Tree 0 of a boosted model: a lone leaf that predicts the mean label."""
+    leaf = {
+        "tree_no": 0,
+        "node_no": 0,
+        "tree_weight": 1.0,
+        "is_leaf": True,
+        "feature": "",
+        "threshold": 0.0,
+        "left_no": -1,
+        "right_no": -1,
+        "missing_left": False,
+        "leaf_value": float(mean_label),
+        "cover": n_rows,
+    }
+    return pa.Table.from_pylist([leaf])

@@ -1,0 +1,88 @@
+"""Getting by with fewer sensors: redundant groups, forward selection and a single health index.
+
+Spark reduces the rows to one matrix with an entry per two sensors; only that matrix is worked on here.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetlife.operators.columns import select_readings
+from fleetlife.operators.histories import distinct_cycles
+from fleetlife.operators.labels import label_cycles, with_capped_rul
+from fleetlife.operators.moments import joint_moments, pairwise_moments
+from fleetlife.schema import KEPT_SENSORS, RUL_CAP, SENSORS
+
+# Results this close, relative to their size, are a tie, which the first sensor wins.
+_TIE = 1e-9
+# An unexplained share of variance below this is rounding noise.
+_NOISE = 1e-12
+
+_STEPS = pa.schema({"step_no": pa.int32(), "sensor": pa.string(), "rmse": pa.float64(), "n_rows": pa.int64()})
+
+
+def redundancy_groups(
+    cycles: DataFrame, sensors: Sequence[str] = SENSORS, min_correlation: float = 0.7
+) -> DataFrame:
+    """Group the sensors that chains of strong correlations connect; the first one names the group."""
+    pairs = pairwise_moments(cycles, sensors)
+    links = pairs.where("a != b").where(F.abs("correlation") >= min_correlation).select("a", "b").toArrow()
+    linked = np.zeros((len(sensors), len(sensors)), dtype=bool)
+    linked[links["a"].to_numpy(), links["b"].to_numpy()] = True
+    connected = np.linalg.matrix_power(linked | np.eye(len(sensors), dtype=bool), len(sensors))
+    groups = {
+        "sensor": list(sensors),
+        "n_links": linked.sum(axis=1, dtype=np.int32),
+        "group_name": [sensors[first] for first in connected.argmax(axis=1)],
+        "group_size": connected.sum(axis=1, dtype=np.int32),
+    }
+    return cycles.sparkSession.createDataFrame(pa.table(groups))
+
+
+def forward_selection(
+    failed: DataFrame,
+    n_steps: int = len(KEPT_SENSORS),
+    sensors: Sequence[str] = SENSORS,
+    cap: int | None = RUL_CAP,
+) -> DataFrame:
+    """Add, step by step, the sensor that most lowers the error of a linear fit of the capped label.
+
+    All fits follow from one pass: choosing a sensor removes its share from the correlation matrix.
+    """
+    moments = joint_moments(with_capped_rul(label_cycles(failed), cap), [*sensors, "rul_capped"])
+    unexplained = moments.correlations.copy()
+    candidates = [place for place in range(len(sensors)) if moments.deviations[place] > 0]
+
+    def without(place: int) -> np.ndarray:
+        own = unexplained[place]
+        return unexplained - np.outer(own, own) / own[place] if own[place] > _NOISE else unexplained
+
+    steps = []
+    while candidates and len(steps) < n_steps:
+        shares = np.array([without(place)[-1, -1] for place in candidates])
+        errors = moments.deviations[-1] * np.sqrt(np.where(shares > _NOISE, shares, 0.0))
+        best = np.argmax(errors <= errors.min() * (1 + _TIE))
+        chosen = candidates.pop(best)
+        unexplained = without(chosen)
+        steps.append(dict(zip(_STEPS.names, (len(steps) + 1, sensors[chosen], errors[best], moments.n_rows))))
+    return failed.sparkSession.createDataFrame(pa.Table.from_pylist(steps, _STEPS))
+
+
+def health_index(failed: DataFrame, in_service: DataFrame, sensors: Sequence[str] = KEPT_SENSORS) -> DataFrame:
+    """Place every cycle in service on the first principal component of the failed machines' sensors."""
+    moments = joint_moments(distinct_cycles(select_readings(failed, sensors)), sensors)
+    index = "double(null)"
+    if moments.deviations.any():
+        direction = np.linalg.eigh(moments.correlations).eigenvectors[:, -1]
+        size = np.abs(direction)
+        direction *= np.sign(direction[np.argmax(size >= size.max() * (1 - _TIE))])
+        weights = direction / np.where(moments.deviations > 0, moments.deviations, 1.0)
+        index = " + ".join(
+            f"double('{weight}') * ({sensor} - double('{mean}'))"
+            for sensor, mean, weight in zip(sensors, moments.means, weights)
+        )
+    placed = select_readings(in_service, sensors).selectExpr("unit", "cycle_no", f"{index} as index_value")
+    return distinct_cycles(placed)
