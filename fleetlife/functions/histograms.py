@@ -121,12 +121,16 @@ class Stage:
         return block._replace(residual=block.residual - self.settings.learning_rate * sum(reached))
 
     def _node_of(self, block: RowBlock, tree: int, levels: int) -> np.ndarray:
-        n_rows = len(block.residual)
-        cells, first_cell = block.bins.ravel(), self.feature_no[tree] * n_rows
-        node, row_no = np.zeros(n_rows, dtype=np.intp), np.arange(n_rows)
-        for _ in range(levels):
-            node = 2 * node + 1 + (cells[first_cell[node] + row_no] > self.last_left_bin[tree][node])
-        return node
+        """Each row's node after some levels. Comparing whole byte columns beats looking up row by row."""
+        splits = list(zip(self.feature_no[tree].tolist(), self.last_left_bin[tree].tolist()))
+        node = np.zeros(len(block.residual), dtype=np.min_scalar_type(2 * self.n_leaves))
+        for level in range(levels):
+            goes_right = np.zeros(len(node), dtype=bool)
+            for parent in range(2**level - 1, 2 ** (level + 1) - 1):
+                feature, last_left_bin = splits[parent]
+                goes_right |= (node == parent) & (block.bins[feature] > last_left_bin)
+            node = 2 * node + 1 + goes_right
+        return node.astype(np.intp)
 
     def _leaf_of(self, block: RowBlock, tree: int) -> np.ndarray:
         return self._node_of(block, tree, self.settings.max_depth) - (self.n_leaves - 1)

@@ -37,12 +37,10 @@ class TreeEnsemble:
         self.children = _child_positions(column)
 
     def _depth(self, root: int) -> int:
-        level = np.array([root])
-        for depth in range(len(self.is_leaf)):
-            if self.is_leaf[level].all():
-                return depth
-            level = np.unique(self.children[level])
-        raise ModelError("a tree of the model holds a loop")
+        depth, level = 0, np.array([root])
+        while not self.is_leaf[level].all():
+            depth, level = depth + 1, self.children[level[~self.is_leaf[level]]].ravel()
+        return depth
 
     def leaf_values(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """Tree by tree, the unweighted value of the leaf that each row reaches."""
@@ -74,4 +72,7 @@ def _child_positions(column: dict[str, np.ndarray]) -> np.ndarray:
         children[inner, side] = [position.get(key, -1) for key in wanted]
     if (children < 0).any():
         raise ModelError("a node of the model points at a child that does not exist")
+    entries = np.concatenate([np.flatnonzero(column["node_no"] == 0), children[inner].ravel()])
+    if not np.array_equal(np.sort(entries), np.arange(len(inner))):
+        raise ModelError("the model's nodes are not trees: each must be a root or the child of one node")
     return children

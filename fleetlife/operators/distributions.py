@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.expressions import name_at
-from fleetlife.operators.columns import missing_as_null, spread, stack_columns, with_blank_row, with_summary
+from fleetlife.operators.columns import missing_as_null, stack_columns, with_blank_row, with_summary
 from fleetlife.operators.histories import last_cycles
 from fleetlife.operators.labels import cycles_left
 from fleetlife.operators.ordering import running_totals, top_ranked
@@ -99,19 +99,25 @@ def approximate_quantiles(
     cycles: DataFrame,
     percents: Sequence[int] = (1, 25, 50, 75, 99),
     sensors: Sequence[str] = SENSORS,
-    rank_error: float = 0.0002,
+    sketch_size: int = 8000,
 ) -> DataFrame:
-    """Per sensor, the exact count and extremes, and quantiles `p01`, ... from a mergeable sketch."""
-    sketch = F.percentile_approx("value", [percent / 100 for percent in percents], round(1 / rank_error))
+    """Per sensor, the exact count and extremes, and quantiles `p01`, ... from a mergeable KLL sketch.
+
+    Each quantile is one of the readings. At the default size its rank is off by less than 0.04% of the
+    values with 99% confidence.
+    """
+    ranks = ", ".join(f"{percent / 100}D" for percent in percents)
+    quantiles = f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, array({ranks})), null)"
     return (
-        stack_columns(with_blank_row(spread(cycles.select(*sensors))), sensors)
+        stack_columns(with_blank_row(cycles), sensors)
         .groupBy("column_no")
         .agg(
             F.count("value").alias("n_values"),
             F.min("value").alias("min_value"),
-            sketch.alias("quantiles"),
             F.max("value").alias("max_value"),
+            F.kll_sketch_agg_double("value", sketch_size).alias("sketch"),
         )
+        .withColumn("quantiles", F.expr(quantiles))
         .select(
             name_at(sensors, "column_no").alias("sensor"),
             "n_values",

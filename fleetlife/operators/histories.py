@@ -9,8 +9,13 @@ from fleetlife.schema import MACHINE
 
 
 def distinct_cycles(cycles: DataFrame, by: Sequence[str] = MACHINE) -> DataFrame:
-    """One row per machine and cycle. Stored rows that agree in both are copies of each other."""
-    return cycles.dropDuplicates([*by, "cycle_no"])
+    """One row per machine and cycle. Stored rows that agree in both are copies of each other.
+
+    So a column's maximum is its value, which needs half the shuffled state of `dropDuplicates`.
+    """
+    keys = [*by, "cycle_no"]
+    values = [F.expr(f"max({name}) as {name}") for name in cycles.columns if name not in keys]
+    return cycles.groupBy(*keys).agg(*values) if values else cycles.distinct()
 
 
 def last_cycles(cycles: DataFrame, name: str = "last_cycle", by: Sequence[str] = MACHINE) -> DataFrame:

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.functions.arrays import to_column, to_matrix
+from fleetlife.functions.arrays import to_column, to_matrix, unpack
+from fleetlife.functions.expressions import packed
 from fleetlife.operators.columns import complete_rows, missing_as_null, with_blank_row
 
 _SIDED = ("mean", "squares", "low", "high")
@@ -26,7 +27,7 @@ def _task_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
     # Sums are taken around a typical value, or a large mean would drown a tiny spread.
     centre = np.full((width, 1), np.nan)
     for batch in batches:
-        values = to_matrix(batch.columns)
+        values = unpack(batch[0], width)
         present = ~np.isnan(values)
         for column in np.flatnonzero(np.isnan(centre[:, 0]) & present.any(axis=1)):
             centre[column] = np.median(values[column, present[column]])
@@ -54,7 +55,7 @@ def _task_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
 def pairwise_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For the columns at positions `a` and `b`, over the `n` rows that have both: `mean_a`,
     the population `covariance`, and the Pearson `correlation`, null if either is constant there."""
-    values = with_blank_row(missing_as_null(rows.select(*columns), columns))
+    values = with_blank_row(missing_as_null(rows, columns)).select(packed(columns).alias("readings"))
     schema = ", ".join(["a int", "b int", *(f"{name} double" for name in _TASK_COLUMNS)])
     width = len(columns)
     per_task = values.mapInArrow(lambda batches: _task_moments(batches, width), schema)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fleetlife.functions.arrays import to_column, to_matrix
+from fleetlife.functions.arrays import to_column, unpack
+from fleetlife.functions.expressions import packed
 from fleetlife.functions.windows import sliding_mean_and_std
 from fleetlife.operators.columns import select_readings
 from fleetlife.operators.histories import last_valid_values
@@ -66,8 +67,10 @@ def roll_segments(
     """
     carried = [field for field in segments.schema if field.name not in (*spec.inputs, *SEGMENT_COLUMNS)]
     schema = StructType([*carried, *(StructField(name, DoubleType()) for name in spec.names)])
-    roll = partial(_roll, spec=spec, carried=[field.name for field in carried], only_ends=only_ends)
-    return segments.sortWithinPartitions(*by, "segment", "cycle_no").mapInArrow(roll, schema)
+    names = [field.name for field in carried]
+    in_order = segments.sortWithinPartitions(*by, "segment", "cycle_no")
+    needed = in_order.select(*names, "position", "is_context", packed(spec.inputs).alias("readings"))
+    return needed.mapInArrow(partial(_roll, spec=spec, carried=names, only_ends=only_ends), schema)
 
 
 def _roll(
@@ -76,11 +79,12 @@ def _roll(
     """Stream through a sorted partition, holding one batch and the window's worth of rows before it."""
     earlier = np.full((len(spec.sensors), spec.window - 1), np.nan)
     for batch in batches:
-        readings = np.hstack([earlier, to_matrix(batch[name] for name in spec.sensors)])
-        earlier = readings[:, batch.num_rows :]
+        settings, sensors = np.split(unpack(batch["readings"], len(spec.inputs)), [len(spec.settings)])
+        sensors = np.hstack([earlier, sensors])
+        earlier = sensors[:, batch.num_rows :]
         position = batch["position"].to_numpy()
-        features = [batch[name].to_numpy(zero_copy_only=False) for name in spec.settings]
-        for sensor in readings:
+        features = list(settings)
+        for sensor in sensors:
             statistics = sliding_mean_and_std(sensor, spec.window)
             features += [np.where(position >= spec.window, values, np.nan) for values in statistics]
 

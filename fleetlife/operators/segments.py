@@ -1,20 +1,21 @@
-"""Partitioning machine histories so that no task ever gets more than a bounded share of one.
+"""Partitioning and joining machine histories so that no task gets more than a bounded share of one.
 
 Most machines have a few hundred cycles, but a test rig, or one row sent over and over, can hold a third
-of a table. Ordinary histories are shuffled once and stay whole. Oversized ones lose their copies
-map-side and are cut into segments by cycle number; each segment borrows the rows just before it as
-context, so row windows over a segment equal those over the whole history.
+of a table. Ordinary histories stay whole. Oversized ones are cut into segments by cycle number, and each
+segment borrows the rows just before it as context, so row windows over a segment equal those over the
+whole history. Either way the readings are shuffled once.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetlife.operators.histories import distinct_cycles, last_rows
 from fleetlife.schema import MACHINE
+from fleetlife.session import BROADCAST_ROWS, SEGMENT_CYCLES
 
-SEGMENT_SETTING = "spark.fleetlife.segmentCycles"
-DEFAULT_SEGMENT_CYCLES = 32_768
 SEGMENT_COLUMNS = ("segment", "position", "is_context")
 
 # Only this many of the largest histories are cut, which bounds the list that is broadcast. Any other
@@ -22,14 +23,6 @@ SEGMENT_COLUMNS = ("segment", "position", "is_context")
 _MAX_CUT_HISTORIES = 50_000
 
 
-def _segment_cycles(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SEGMENT_SETTING, str(DEFAULT_SEGMENT_CYCLES)))
-
-
-def _with_segment(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("segment", F.expr(f"cycle_no div {_segment_cycles(rows)}"))
-
-
 def segment_window(by: Sequence[str] = MACHINE) -> WindowSpec:
     """The window that the result of `split_histories` is already partitioned and sorted for."""
     return Window.partitionBy(*by, "segment").orderBy("cycle_no")
@@ -47,11 +40,11 @@ def split_histories(cycles: DataFrame, by: Sequence[str] = MACHINE, context_rows
     Adds the machine's `last_cycle`, and `SEGMENT_COLUMNS`: the `segment`, the row's `position` in it
     from 1, and `is_context` for the up to `context_rows` borrowed rows, which callers drop in the end.
     """
-    rows = cycles.selectExpr("*", "bigint(null) as last_cycle", "0L as segment", "false as is_context")
     oversized = _oversized_histories(cycles, by)
-    if oversized is not None:
-        cut = _cut(cycles.join(oversized, list(by)), by, context_rows)
-        rows = rows.join(oversized, list(by), "left_anti").unionByName(cut)
+    if oversized.num_rows:
+        rows = _cut(cycles, oversized, by, context_rows)
+    else:
+        rows = cycles.selectExpr("*", "bigint(null) as last_cycle", "0L as segment", "false as is_context")
     in_order = segment_window(by)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = rows.withColumns(
@@ -64,35 +57,63 @@ def split_histories(cycles: DataFrame, by: Sequence[str] = MACHINE, context_rows
     return numbered.where("previous_cycle is distinct from cycle_no").drop("previous_cycle")
 
 
-def _oversized_histories(cycles: DataFrame, by: Sequence[str]) -> DataFrame | None:
+def last_distinct_cycles(cycles: DataFrame, n: int, by: Sequence[str] = MACHINE) -> DataFrame:
+    """Each machine's last `n` cycles, however many copies of them are stored."""
+    return last_rows(split_histories(cycles, by).select(*cycles.columns), n, by)
+
+
+def join_per_machine(rows: DataFrame, per_machine: DataFrame, by: Sequence[str] = MACHINE) -> DataFrame:
+    """Inner join of rows that have a `cycle_no` with a narrow table of one row per machine.
+
+    That table is counted, and broadcast if it is small enough. Otherwise the join is salted by segment.
+    """
+    if per_machine.count() <= BROADCAST_ROWS.of(rows):
+        return rows.join(F.broadcast(per_machine), list(by))
+    salted = rows.withColumn("segment", _segment_of(rows))
+    per_segment = salted.select(*by, "segment").distinct().join(per_machine, list(by))
+    return salted.join(per_segment, [*by, "segment"]).drop("segment")
+
+
+def _segment_of(rows: DataFrame) -> Column:
+    return F.expr(f"cycle_no div {SEGMENT_CYCLES.of(rows)}")
+
+
+def _oversized_histories(cycles: DataFrame, by: Sequence[str]) -> pa.Table:
     """The machines with more stored rows than a segment has cycles, from a pass over the keys alone."""
     sizes = cycles.groupBy(*by).agg(F.count("*").alias("n_rows"), F.max("cycle_no").alias("last_cycle"))
-    largest = sizes.where(F.col("n_rows") > _segment_cycles(cycles)).orderBy(F.desc("n_rows"))
-    found = largest.limit(_MAX_CUT_HISTORIES).drop("n_rows").toArrow()
-    return F.broadcast(cycles.sparkSession.createDataFrame(found)) if found.num_rows else None
+    largest = sizes.where(F.col("n_rows") > SEGMENT_CYCLES.of(cycles)).orderBy(F.desc("n_rows"))
+    return largest.limit(_MAX_CUT_HISTORIES).drop("n_rows").toArrow()
 
 
-def _cut(cycles: DataFrame, by: Sequence[str], context_rows: int) -> DataFrame:
-    distinct = cycles.dropDuplicates([*by, "cycle_no"])
-    own = _with_segment(distinct).withColumn("is_context", F.lit(False))
+def _cut(cycles: DataFrame, oversized: pa.Table, by: Sequence[str], context_rows: int) -> DataFrame:
+    listed = F.broadcast(cycles.sparkSession.createDataFrame(oversized))
+    units = oversized["unit"].to_pylist()
+    # Implied by the joins below, but unlike them a range lets the scan skip other machines' files.
+    in_range = F.col("unit").between(min(units), max(units))
+    keys = cycles.where(in_range).join(listed, list(by), "left_semi").withColumn("segment", _segment_of(cycles))
+
+    n_segments, most_rows = keys.groupBy(*by, "segment").count().agg(F.count("*"), F.max("count")).first()
+    if most_rows > 2 * SEGMENT_CYCLES.of(cycles):
+        # Only masses of copies can overfill a segment. They are worth a shuffle that merges them map-side.
+        cycles = distinct_cycles(cycles, by)
+
+    own = cycles.join(listed, list(by), "left").withColumns(
+        {"segment": F.when(F.isnull("last_cycle"), 0).otherwise(_segment_of(cycles)), "is_context": F.lit(False)}
+    )
     if not context_rows:
         return own
-    context = distinct.join(_borrowed_cycles(cycles, by, context_rows), [*by, "cycle_no"])
-    return own.unionByName(context.withColumn("is_context", F.lit(True)))
+    borrowed = _borrowed_cycles(keys, by, context_rows)
+    if n_segments * context_rows <= BROADCAST_ROWS.of(cycles):
+        borrowed = F.broadcast(borrowed)
+    context = cycles.where(in_range).join(borrowed, [*by, "cycle_no"]).withColumn("is_context", F.lit(True))
+    return own.unionByName(context, allowMissingColumns=True)
 
 
-def _borrowed_cycles(cycles: DataFrame, by: Sequence[str], n: int) -> DataFrame:
+def _borrowed_cycles(keys: DataFrame, by: Sequence[str], n: int) -> DataFrame:
     """For each segment, the `n` cycle numbers before it. Across gaps they lie in up to `n` segments."""
     highest = F.slice(F.sort_array(F.collect_set("cycle_no"), asc=False), 1, n)
-    tails = _with_segment(cycles).groupBy(*by, "segment").agg(highest.alias("tail"))
+    tails = keys.groupBy(*by, "segment").agg(highest.alias("tail"))
     nearest_earlier = Window.partitionBy(*by).orderBy(F.desc("segment")).rowsBetween(1, n)
     borrowed = F.slice(F.flatten(F.collect_list("tail").over(nearest_earlier)), 1, n)
     listed = tails.withColumn("borrowed", borrowed)
     return listed.select(*by, "segment", F.explode("borrowed").alias("cycle_no"))
-
-
-def join_per_machine(rows: DataFrame, per_machine: DataFrame, by: Sequence[str] = MACHINE) -> DataFrame:
-    """Inner join of rows that have a `cycle_no` with a one-row-per-machine table, salted by segment."""
-    salted = _with_segment(rows)
-    per_segment = salted.select(*by, "segment").distinct().join(per_machine, list(by))
-    return salted.join(per_segment, [*by, "segment"]).drop("segment")

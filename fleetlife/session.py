@@ -1,13 +1,28 @@
-"""Creating a Spark session for the jobs, and running independent Spark actions side by side."""
+"""The Spark session: its settings, and running independent actions on it side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_Result = TypeVar("_Result")
+
+class Limit(NamedTuple):
+    """A size limit that a session can set under `key`. Limits change plans, never results."""
+
+    key: str
+    default: int
+
+    def of(self, rows: DataFrame) -> int:
+        """The value in the session that the rows belong to."""
+        return int(rows.sparkSession.conf.get(self.key, str(self.default)))
+
+
+# A history with more rows than this is cut into segments of this many cycles.
+SEGMENT_CYCLES = Limit("spark.fleetlife.segmentCycles", 32_768)
+# A table of a few key columns is broadcast up to this many rows, which is about 100 MB.
+BROADCAST_ROWS = Limit("spark.fleetlife.broadcastRows", 2_000_000)
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -32,7 +47,7 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], _Result]) -> list[_Result]:
+def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at once, so that one's small final stages don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

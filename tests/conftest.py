@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetlife.operators.segments import SEGMENT_SETTING
-from fleetlife.session import create_session
+from fleetlife.session import BROADCAST_ROWS, SEGMENT_CYCLES, create_session
 from tests.awkward_fleet import write_awkward_fleet
 from tests.support import session_settings
 
@@ -38,7 +37,8 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory, tiny_tables: str) -
 def finely_split(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of huge ones: cut histories, many partitions, no broadcasts."""
     settings = {
-        SEGMENT_SETTING: "40",
+        SEGMENT_CYCLES.key: "40",
+        BROADCAST_ROWS.key: "0",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "23",
