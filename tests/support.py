@@ -40,6 +40,21 @@ def write_tables(folder: Path, **tables: Sequence[Sequence | Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, contents: Mapping[str, str]) -> None:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+
+
+def as_text(cycles: Sequence[Mapping]) -> str:
+    """Cycles as a headerless telemetry file."""
+
+    def token(value: float | None) -> str:
+        return str(value) if value is not None and np.isfinite(value) else "NaN"
+
+    return "".join(" ".join(map(token, cycle.values())) + "  \n" for cycle in cycles)
+
+
 def read_rows(folder: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
