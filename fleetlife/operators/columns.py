@@ -57,9 +57,3 @@ def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Repeat the columns of a one-row table on every row, as a scalar subquery."""
     packed = summary.select(F.struct(*summary.columns)).scalar()
     return rows.withColumn("summary", packed).selectExpr(*rows.columns, "summary.*")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits. A large scan is left as it is."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows

@@ -84,7 +84,7 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "n",
             "mean_a",
             "if(both_vary, products / n, 0) as covariance",
-            "if(both_vary, try_divide(products, sqrt(squares_a * squares_b)), null) as correlation",
+            "if(both_vary, if(a = b, 1, try_divide(products, sqrt(squares_a * squares_b))), null) as correlation",
         )
     )
 

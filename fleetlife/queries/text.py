@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.operators.columns import spread
 from fleetlife.operators.labels import truth_by_position
 from fleetlife.plans.text_sets import ingest_sets
 from fleetlife.queries.catalog import Catalog
@@ -13,7 +12,7 @@ from fleetlife.storage import scratch_folder
 
 def read_telemetry_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every good telemetry line as 26 typed columns. Bad lines are written to a quarantine table."""
-    lines = spread(Catalog(spark, sf_dir)["telemetry_lines"])
+    lines = Catalog(spark, sf_dir)["telemetry_lines"]
     with Output(spark, scratch_folder(spark, "telemetry")).publish() as version:
         version.write("quarantine", rejected(check_telemetry(lines)))
     return parse_telemetry(lines)

@@ -2,9 +2,11 @@
 
 Each run writes `<location>/<table>/version=<n>` and then leaves a marker in `<location>/_versions`.
 Readers follow the markers, so a stopped run changes nothing and a rerun replaces all tables at once.
-No step renames or removes a file, which suits object stores. One job writes to a location at a time.
+Nothing that was written is ever changed or removed here, so readers are never disturbed.
+One job writes to a location at a time.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -85,6 +87,14 @@ class Output:
                 live.append(Version(self.spark, self.location, number))
         return live
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders and markers of replaced and abandoned versions, for a retention job to remove."""
+        oldest = self._required_versions()[0].number
+        folders = (f"{self.location}/{name}" for name in list_names(self.spark, self.location))
+        paths = (f"{folder}/{name}" for folder in folders for name in list_names(self.spark, folder))
+        numbered = ((path, re.search(r"/(?:version=|_versions/)([0-9]+)[.a-z]*$", path)) for path in paths)
+        return [path for path, found in numbered if found and int(found[1]) < oldest]
+
     def _required_versions(self) -> list[Version]:
         if versions := self.live_versions():
             return versions

@@ -24,6 +24,9 @@ def test_a_stopped_run_is_invisible_and_a_rerun_replaces_all_tables(spark, tmp_p
         version.write("a", spark.range(3))
     assert output.read("a").count() == 3
     assert not output.latest().has("b")
+    obsolete = {path.removeprefix(f"{tmp_path}/") for path in output.obsolete_paths()}
+    assert {"a/version=1", "b/version=1", "a/version=2", "_versions/000000002.started"} <= obsolete
+    assert not any("3" in path for path in obsolete)
 
 
 def test_upserts_replace_their_keys_before_and_after_compaction(spark, tmp_path):
