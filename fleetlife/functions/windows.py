@@ -1,4 +1,4 @@
-"""Mean and deviation of every run of consecutive values."""
+"""Arithmetic on runs of consecutive rows."""
 
 import numpy as np
 
@@ -32,3 +32,16 @@ def sliding_mean_and_std(values: np.ndarray, size: int) -> tuple[np.ndarray, np.
     """
     mean, squares = _run_moments(values, size)
     return mean, np.sqrt(squares / (size - 1))
+
+
+def before_last_full_run(cycle: np.ndarray, is_complete: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Which rows come before the latest run of `size` complete, consecutive cycles of their stretch.
+
+    `starts` marks the first row of each stretch of neighbouring rows that belong to one machine.
+    """
+    step = np.diff(cycle, prepend=cycle[0])
+    continues = ~starts & ((step == 0) | (step == 1)) & is_complete & np.roll(is_complete, 1)
+    run_start = np.maximum.accumulate(np.where(continues, 0, np.arange(len(cycle))))
+    ends_full_run = cycle - cycle[run_start] >= size - 1
+    first_needed = np.where(ends_full_run, cycle - (size - 1), np.iinfo(cycle.dtype).min)
+    return cycle < np.maximum.reduceat(first_needed, np.flatnonzero(starts))[np.cumsum(starts) - 1]

@@ -1,8 +1,9 @@
-"""Checks to run before trusting a model: on histories, on the excluded sensors and on the truth."""
+"""Checks to run before trusting a model: on histories, on sensors and on the truth."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.expressions import all_present, name_at
@@ -67,6 +68,40 @@ def constant_sensors(
     )
 
 
+def sensor_faults(
+    cycles: DataFrame, deviations: Mapping[str, float | None], stuck_rows: int = 10, spike_deviations: float = 5.0
+) -> DataFrame:
+    """The machines and sensors with readings that are present but not to be believed.
+
+    `n_stuck` counts the cycles that end `stuck_rows` equal readings. `n_spikes` counts the readings that
+    lie above both neighbours, or below both, by more than `spike_deviations` of the sensor's `deviations`.
+    """
+    in_order = segment_window()
+    segments = split_histories(select_readings(cycles, list(deviations)), context_rows=max(stuck_rows - 1, 2))
+    earlier = {f"{name}_{back}": F.lag(name, back).over(in_order) for name in deviations for back in (1, 2)}
+
+    def findings(sensor: str, deviation: float | None) -> Column:
+        limit = "null" if deviation is None else f"{spike_deviations * deviation}D"
+        rises = f"{sensor}_1 - {sensor}_2, {sensor}_1 - {sensor}"
+        has_changed = F.expr(f"({sensor} = {sensor}_1) is not true")
+        return F.struct(
+            F.expr(f"'{sensor}' as sensor"),
+            (rows_since(has_changed) >= stuck_rows - 1).alias("is_stuck"),
+            F.expr(f"least({rises}) > {limit} and {sensor} + {sensor}_2 is not null as follows_peak"),
+            F.expr(f"greatest({rises}) < -{limit} and {sensor} + {sensor}_2 is not null as follows_dip"),
+        )
+
+    return (
+        segments.withColumns(earlier)
+        .withColumn("findings", F.array(*starmap(findings, deviations.items())))
+        .where("not is_context")
+        .selectExpr("unit", "inline(findings)")
+        .where("is_stuck or follows_peak or follows_dip")
+        .groupBy("unit", "sensor")
+        .agg(F.expr("count_if(is_stuck) as n_stuck"), F.expr("count_if(follows_peak or follows_dip) as n_spikes"))
+    )
+
+
 def truth_alignment(in_service: DataFrame, truth: DataFrame) -> DataFrame:
     """Pair machines in service with their truth by key, and give every mismatch a `status`."""
     status = (

@@ -122,3 +122,25 @@ def bootstrap_rmse(
         F.expr(f"percentile(rmse, {(1 - confidence) / 2}D) filter (where resample > 0) as rmse_lo"),
         F.expr(f"percentile(rmse, {(1 + confidence) / 2}D) filter (where resample > 0) as rmse_hi"),
     )
+
+
+def alert_quality(rows: DataFrame, by: Sequence[str] = (), horizons: Sequence[int] = (15, 30, 60)) -> DataFrame:
+    """How well "predicted to fail within `horizon` cycles" picks out the machines that really do.
+
+    A missed machine fails in service, and a false alarm takes a sound one out of it; RMSE tells neither.
+    """
+    return (
+        complete_rows(rows, _PAIR)
+        .withColumn("horizon", F.explode(F.lit(list(horizons))))
+        .groupBy(*by, "horizon")
+        .agg(
+            F.expr("count_if(rul <= horizon and prediction <= horizon) as n_caught"),
+            F.expr("count_if(rul <= horizon and prediction > horizon) as n_missed"),
+            F.expr("count_if(rul > horizon and prediction <= horizon) as n_false_alarms"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(n_caught, n_caught + n_false_alarms) as alert_precision",
+            "try_divide(n_caught, n_caught + n_missed) as alert_recall",
+        )
+    )

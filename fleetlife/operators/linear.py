@@ -1,6 +1,6 @@
-"""Getting by with fewer sensors: redundant groups, forward selection and a single health index.
+"""Linear views of the sensors: redundant groups, forward selection, the choice of cap and a health index.
 
-Spark reduces the rows to one matrix with an entry per two sensors; only that matrix is worked on here.
+Spark reduces the rows to one matrix with an entry per two columns; only that matrix is worked on here.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlife.functions.expressions import capped
 from fleetlife.operators.columns import select_readings
 from fleetlife.operators.histories import distinct_cycles
 from fleetlife.operators.labels import label_cycles, with_capped_rul
@@ -71,6 +72,26 @@ def forward_selection(
     return failed.sparkSession.createDataFrame(pa.Table.from_pylist(steps, _STEPS))
 
 
+def cap_sweep(
+    failed: DataFrame, caps: Sequence[int] = (50, 75, 100, 125, 150, 200), sensors: Sequence[str] = KEPT_SENSORS
+) -> DataFrame:
+    """Per `rul_cap`, the share `r2` of the capped label's variance that a linear fit on the sensors explains.
+
+    It peaks near the remaining life at which wear begins to show, which is where a cap belongs. It is
+    null for a label that does not vary.
+    """
+    labels = {f"rul_{cap}": capped("rul", cap) for cap in caps}
+    moments = joint_moments(label_cycles(failed).withColumns(labels), [*sensors, *labels])
+    among_sensors, with_labels = np.hsplit(moments.correlations[: len(sensors)], [len(sensors)])
+    weights = np.linalg.pinv(among_sensors, rtol=_NOISE, hermitian=True) @ with_labels
+    sweep = {
+        "rul_cap": list(caps),
+        "n_rows": [moments.n_rows] * len(caps),
+        "r2": pa.array((weights * with_labels).sum(axis=0), mask=moments.deviations[len(sensors) :] == 0),
+    }
+    return failed.sparkSession.createDataFrame(pa.table(sweep))
+
+
 def health_index(failed: DataFrame, in_service: DataFrame, sensors: Sequence[str] = KEPT_SENSORS) -> DataFrame:
     """Place every cycle in service on the first principal component of the failed machines' sensors."""
     moments = joint_moments(distinct_cycles(select_readings(failed, sensors)), sensors)

@@ -10,13 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetlife.functions.arrays import to_column, unpack
-from fleetlife.functions.expressions import packed
-from fleetlife.functions.windows import sliding_mean_and_std
+from fleetlife.functions.expressions import all_present, packed
+from fleetlife.functions.windows import before_last_full_run, sliding_mean_and_std
 from fleetlife.operators.columns import select_readings
 from fleetlife.operators.histories import last_valid_values
 from fleetlife.operators.segments import SEGMENT_COLUMNS, split_histories
@@ -38,8 +38,9 @@ def latest_features(
     cycles: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by: Sequence[str] = MACHINE
 ) -> DataFrame:
     """One row per machine: its highest `cycle_no` and each feature's last known value."""
-    candidates = roll_segments(segments_for(cycles, spec, by), spec, by, only_ends=True)
-    return last_valid_values(candidates, spec.names, by)
+    readings = select_readings(cycles, spec.inputs, by)
+    segments = split_histories(readings, by, spec.window - 1, skip=_precedes_full_window(spec, by))
+    return last_valid_values(roll_segments(segments, spec, by, only_ends=True), spec.names, by)
 
 
 def window_features(windows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
@@ -73,6 +74,22 @@ def roll_segments(
     return needed.mapInArrow(partial(_roll, spec=spec, carried=names, only_ends=only_ends), schema)
 
 
+def _precedes_full_window(spec: FeatureSpec, by: Sequence[str]) -> Column:
+    """Whether a scanned row is followed, in its own batch, by a window of complete, consecutive cycles.
+
+    No other row can fall into such a window, so it settles all features and earlier rows cannot matter.
+    In a table stored by machine and cycle, that spares the shuffle all but the end of each history.
+    """
+
+    @F.arrow_udf("boolean")
+    def precedes(*columns: pa.Array) -> pa.Array:
+        cycle, is_complete, *keys = (column.to_numpy(zero_copy_only=False) for column in columns)
+        starts_machine = np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0))
+        return pa.array(before_last_full_run(cycle, is_complete, starts_machine, spec.window))
+
+    return precedes.asNondeterministic()("cycle_no", all_present(spec.inputs), *by)
+
+
 def _roll(
     batches: Iterator[pa.RecordBatch], spec: FeatureSpec, carried: list[str], only_ends: bool
 ) -> Iterator[pa.RecordBatch]:

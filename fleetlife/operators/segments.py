@@ -34,17 +34,21 @@ def rows_since(condition: Column, by: Sequence[str] = MACHINE) -> Column:
     return F.col("position") - F.max(F.when(condition, F.col("position"))).over(so_far)
 
 
-def split_histories(cycles: DataFrame, by: Sequence[str] = MACHINE, context_rows: int = 0) -> DataFrame:
+def split_histories(
+    cycles: DataFrame, by: Sequence[str] = MACHINE, context_rows: int = 0, skip: Column | None = None
+) -> DataFrame:
     """Every distinct cycle once, plus context rows, partitioned by segment and sorted by cycle.
 
     Adds the machine's `last_cycle`, and `SEGMENT_COLUMNS`: the `segment`, the row's `position` in it
     from 1, and `is_context` for the up to `context_rows` borrowed rows, which callers drop in the end.
+    Rows that meet the condition `skip` are left out before the shuffle.
     """
+    wanted = cycles if skip is None else cycles.where(~skip)
     oversized = _oversized_histories(cycles, by)
     if oversized.num_rows:
-        rows = _cut(cycles, oversized, by, context_rows)
+        rows = _cut(cycles, wanted, oversized, by, context_rows)
     else:
-        rows = cycles.selectExpr("*", "bigint(null) as last_cycle", "0L as segment", "false as is_context")
+        rows = wanted.selectExpr("*", "bigint(null) as last_cycle", "0L as segment", "false as is_context")
     in_order = segment_window(by)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = rows.withColumns(
@@ -85,7 +89,7 @@ def _oversized_histories(cycles: DataFrame, by: Sequence[str]) -> pa.Table:
     return largest.limit(_MAX_CUT_HISTORIES).drop("n_rows").toArrow()
 
 
-def _cut(cycles: DataFrame, oversized: pa.Table, by: Sequence[str], context_rows: int) -> DataFrame:
+def _cut(cycles: DataFrame, wanted: DataFrame, oversized: pa.Table, by: Sequence[str], context_rows: int) -> DataFrame:
     listed = F.broadcast(cycles.sparkSession.createDataFrame(oversized))
     units = oversized["unit"].to_pylist()
     # Implied by the joins below, but unlike them a range lets the scan skip other machines' files.
@@ -95,9 +99,9 @@ def _cut(cycles: DataFrame, oversized: pa.Table, by: Sequence[str], context_rows
     n_segments, most_rows = keys.groupBy(*by, "segment").count().agg(F.count("*"), F.max("count")).first()
     if most_rows > 2 * SEGMENT_CYCLES.of(cycles):
         # Only masses of copies can overfill a segment. They are worth a shuffle that merges them map-side.
-        cycles = distinct_cycles(cycles, by)
+        cycles = wanted = distinct_cycles(wanted, by)
 
-    own = cycles.join(listed, list(by), "left").withColumns(
+    own = wanted.join(listed, list(by), "left").withColumns(
         {"segment": F.when(F.isnull("last_cycle"), 0).otherwise(_segment_of(cycles)), "is_context": F.lit(False)}
     )
     if not context_rows:

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.operators import audits, distributions, lifetimes, reduction, sensors
+from fleetlife.operators import audits, distributions, lifetimes, linear, sensors
 from fleetlife.operators.columns import with_summary
 from fleetlife.operators.datasets import both_splits
+from fleetlife.operators.scaling import Scaler, feature_scales
 from fleetlife.plans.profile import run_profile
 from fleetlife.queries.catalog import Catalog
+from fleetlife.schema import KEPT_SENSORS
 from fleetlife.storage import scratch_folder
 
 
@@ -74,6 +76,13 @@ def history_quality_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.history_quality(both_splits(*_both_fleets(spark, sf_dir)), by=("split", "unit"))
 
 
+def sensor_fault_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The kept sensors that stick or spike in a machine in service, measured by the training deviations."""
+    failed, in_service = _both_fleets(spark, sf_dir)
+    scales = Scaler.from_table(feature_scales(failed, KEPT_SENSORS)).scales
+    return audits.sensor_faults(in_service, {sensor: scale for sensor, (_, scale) in scales.items()})
+
+
 def truth_alignment_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Machines in service paired with their truth by key, with every mismatch named."""
     tables = Catalog(spark, sf_dir)
@@ -113,14 +122,19 @@ def age_only_rul(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sensor_redundancy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of sensors that tell the same story."""
-    return reduction.redundancy_groups(_failed(spark, sf_dir))
+    return linear.redundancy_groups(_failed(spark, sf_dir))
 
 
 def forward_sensor_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The useful sensors as the data picks them, one at a time."""
-    return reduction.forward_selection(_failed(spark, sf_dir))
+    return linear.forward_selection(_failed(spark, sf_dir))
+
+
+def rul_cap_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the kept sensors explain remaining life under each of six caps, to choose the cap by."""
+    return linear.cap_sweep(_failed(spark, sf_dir))
 
 
 def health_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every cycle in service on the one direction that best condenses the kept sensors."""
-    return reduction.health_index(*_both_fleets(spark, sf_dir))
+    return linear.health_index(*_both_fleets(spark, sf_dir))

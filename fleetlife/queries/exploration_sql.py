@@ -108,6 +108,22 @@ def _history_quality(split: str) -> str:
 
 HISTORY_QUALITY = f"{_history_quality('train')} UNION ALL {_history_quality('test')}"
 
+SENSOR_FAULTS = f"""
+WITH limits AS (
+    SELECT name, 5 * if(min(value) = max(value), 1, stddev_pop(value)) AS jump
+    FROM {stacked(_STORED, KEPT_SENSORS)} GROUP BY name),
+readings AS (
+    SELECT *, value - lag(value) OVER in_order AS from_before, value - lead(value) OVER in_order AS from_after,
+           count(value) OVER last_ten = 10 AND min(value) OVER last_ten = max(value) OVER last_ten AS is_stuck
+    FROM {stacked(distinct("test_cycles"), KEPT_SENSORS)}
+    WINDOW in_order AS (PARTITION BY unit, name ORDER BY cycle_no),
+           last_ten AS (PARTITION BY unit, name ORDER BY cycle_no ROWS 9 PRECEDING))
+SELECT unit, name AS sensor, count(*) FILTER (is_stuck) AS n_stuck,
+       count(*) FILTER (from_before * from_after > 0 AND least(abs(from_before), abs(from_after)) > jump) AS n_spikes
+FROM readings LEFT JOIN limits USING (name)
+GROUP BY ALL HAVING n_stuck + n_spikes > 0
+"""
+
 TRUTH_ALIGNMENT = f"""
 SELECT unit, last_cycle, rul, last_cycle + rul AS lifetime,
        CASE WHEN last_cycle IS NULL THEN 'no_history'

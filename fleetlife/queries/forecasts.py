@@ -52,6 +52,11 @@ def rmse_bootstrap_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.bootstrap_rmse(_pairs(Catalog(spark, sf_dir)), ["run_id"])
 
 
+def maintenance_alert_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The failures that each estimator would catch and miss, and its false alarms, at three horizons."""
+    return evaluation.alert_quality(_pairs(Catalog(spark, sf_dir)), ["run_id"])
+
+
 def stream_run_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each estimator's accuracy after its estimates have been read as a stream."""
     tables = Catalog(spark, sf_dir)

@@ -71,6 +71,16 @@ FROM (
 GROUP BY ALL
 """
 
+ALERT_QUALITY = f"""
+SELECT run_id, horizon, count(*) FILTER (is_due AND is_alert) AS n_caught,
+       count(*) FILTER (is_due) - n_caught AS n_missed, count(*) FILTER (is_alert) - n_caught AS n_false_alarms,
+       avg(is_due::INT) FILTER (is_alert) AS alert_precision, avg(is_alert::INT) FILTER (is_due) AS alert_recall
+FROM (
+    SELECT *, rul <= horizon AS is_due, prediction <= horizon AS is_alert
+    FROM (SELECT *, unnest([15, 30, 60]) AS horizon FROM ({EVALUATED_PAIRS})))
+GROUP BY run_id, horizon
+"""
+
 LIVE_RUN_METRICS = f"""
 SELECT run_id, count(*) AS n_scored, sqrt(avg(pow(prediction - rul, 2))) AS rmse,
        avg(abs(prediction - rul)) AS mae, avg(prediction - rul) AS bias

@@ -1,6 +1,7 @@
 """Live summaries that are streaming aggregations: Spark combines each batch map-side and keeps the state."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +50,14 @@ class DailyDrift(StreamJob):
         self, feed: DataFrame, failed: DataFrame, output: str, sensors: Sequence[str] = KEPT_SENSORS
     ) -> None:
         super().__init__(feed.sparkSession, output)
-        self._feed, self._sensors = feed, sensors
-        scales = feature_scales(distinct_cycles(select_readings(failed, sensors)), sensors)
-        self._scale_per_sensor = F.broadcast(materialize(scales.withColumnRenamed("feature", "sensor")))
+        self._feed, self._failed, self._sensors = feed, failed, sensors
         self._days = self._keyed_table("drift", ["sent_day", "sensor"])
 
+    @cached_property
+    def _scale_per_sensor(self) -> DataFrame:
+        cycles = distinct_cycles(select_readings(self._failed, self._sensors))
+        return materialize(feature_scales(cycles, self._sensors).withColumnRenamed("feature", "sensor"))
+
     def changes(self) -> DataFrame:
         dated = valid_messages(self._feed).withColumn("sent_day", utc_date("sent_at"))
         once = dated.where("sent_day is not null").select("msg_id", "sent_day", *self._sensors)
@@ -67,7 +71,7 @@ class DailyDrift(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         drift = "try_divide(mean_value - mean, scale) as drift"
-        compared = batch.join(self._scale_per_sensor, "sensor")
+        compared = batch.join(F.broadcast(self._scale_per_sensor), "sensor")
         self._days.upsert(compared.selectExpr("sent_day", "sensor", "n_values", "mean_value", drift))
 
     def result(self) -> DataFrame:
@@ -83,10 +87,13 @@ class FailureLifetimes(StreamJob):
 
     def __init__(self, notices: DataFrame, feed: DataFrame, history: DataFrame, output: str) -> None:
         super().__init__(feed.sparkSession, output)
-        self._notices, self._feed = notices, feed
-        self._stored_ages = materialize(last_cycles(history, "stored_age"))
+        self._notices, self._feed, self._history = notices, feed, history
         self._lifetimes = self._keyed_table("lifetimes", ["unit"])
 
+    @cached_property
+    def _stored_ages(self) -> DataFrame:
+        return materialize(last_cycles(self._history, "stored_age"))
+
     def changes(self) -> DataFrame:
         notices = self._notices.where("unit is not null").dropDuplicates(["notice_id"])
         cycles = valid_messages(self._feed).select("unit", "cycle_no")
@@ -121,12 +128,12 @@ class RunMetrics(StreamJob):
     ) -> None:
         super().__init__(log.sparkSession, output)
         self._log, self._caps = log, runs.select("run_id", "rul_cap")
-        self._points = materialize(evaluation_points(in_service, truth))
+        self._points = evaluation_points(in_service, truth)
         self._pairs = self._keyed_table("pairs", ["run_id", "unit"])
         self._metrics = self._keyed_table("metrics", ["run_id"])
 
     def changes(self) -> DataFrame:
-        return current_estimates(self._log.join(self._points, ["unit", "cycle_no"]))
+        return current_estimates(self._log.join(materialize(self._points), ["unit", "cycle_no"]))
 
     def apply(self, batch: DataFrame) -> None:
         self._pairs.upsert(batch)

@@ -19,6 +19,7 @@ FIXED_ROWS = {
     exploration.constant_sensor_audit: 21,
     exploration.fleet_profile_report: 3 + 8 + 21 + 21 + 441,
     exploration.lifetime_summary: 1,
+    exploration.rul_cap_sweep: 6,
     exploration.sensor_correlation_matrix: 441,
     exploration.sensor_redundancy_groups: 21,
     exploration.sensor_rul_correlation: 21,

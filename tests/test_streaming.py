@@ -2,11 +2,13 @@
 
 from datetime import UTC, datetime
 from random import Random
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetlife.functions.histograms import BoostSettings
+from fleetlife.functions.boosting import BoostSettings
+from fleetlife.operators.boosting import fit_boosted_trees
 from fleetlife.operators.feed import merge_messages
 from fleetlife.operators.histories import last_rows
 from fleetlife.operators.rolling import rolling_features
@@ -14,6 +16,7 @@ from fleetlife.operators.scoring import cycle_estimates
 from fleetlife.queries import features_sql, feed_sql, forecasts_sql
 from fleetlife.queries.catalog import TABLES, Catalog
 from fleetlife.sources.models import RulModel
+from fleetlife.streaming import retraining
 from fleetlife.streaming.boards import DailyDrift, FailureLifetimes, LastReadings, RunMetrics
 from fleetlife.streaming.ingest import CycleIngest
 from fleetlife.streaming.retraining import RetrainAndRescore
@@ -128,11 +131,11 @@ def test_an_unusable_renewal_takes_a_run_off_the_metrics(spark, awkward_tables,
     assert tuples(run_metrics(inbox, tables, output).catch_up()) == [(2, 1, 4, 4, -4)]
 
 
-def test_a_running_stream_switches_to_the_refitted_model(spark, awkward_tables, tmp_path):
+def test_a_stream_keeps_estimating_during_a_refit_and_then_switches(spark, awkward_tables, tmp_path, monkeypatch):
     inbox, tables = Inbox(spark, tmp_path), Catalog(spark, awkward_tables)
     messages = read_rows(awkward_tables, "cycle_feed")
     inbox.deliver("cycle_feed", messages[:100])
-    inbox.deliver("failure_notices", [])
+    inbox.deliver("failure_notices", [(1, 1, MOMENT)])
     job = RetrainAndRescore(
         inbox.stream("cycle_feed"),
         inbox.stream("failure_notices"),
@@ -146,24 +149,35 @@ def test_a_running_stream_switches_to_the_refitted_model(spark, awkward_tables,
     latest = last_rows(features)
     n_train = run_sql(awkward_tables, features_sql.TRAINING_SET).num_rows
 
-    def assert_scored(model_version, n_rows, failed):
+    def assert_scored(model_version, n_rows):
         model = RulModel.load(job.models.latest())
-        expected = cycle_estimates(latest.where(~latest.unit.isin(failed)), model.trees, model.cap)
+        expected = cycle_estimates(latest.where("unit not in (1, 5)"), model.trees, model.cap)
         assert_same_rows(job.result().select(*expected.columns), expected)
         assert set(tuples(job.result(), "model_version", "n_train")) == {(model_version, n_rows)}
 
+    refit_may_end = Event()
+
+    def slow_fit(*arguments):
+        assert refit_may_end.wait(timeout=300)
+        return fit_boosted_trees(*arguments)
+
     query = job.start(every="100 milliseconds")
+    monkeypatch.setattr(retraining, "fit_boosted_trees", slow_fit)
     try:
+        query.processAllAvailable()
+        job.wait_for_refit()
+        inbox.deliver("failure_notices", [(2, 5, MOMENT)])
         query.processAllAvailable()
         inbox.deliver("cycle_feed", messages[100:])
-        inbox.deliver("failure_notices", [(1, 1, MOMENT)])
         query.processAllAvailable()
-        assert_scored(1, n_train, [1])
+        assert_scored(1, n_train)
 
-        inbox.deliver("failure_notices", [(2, 5, MOMENT)])
-        query.processAllAvailable()
+        refit_may_end.set()
+        job.wait_for_refit()
         gained = features.where("unit = 1").dropna().count()
         assert gained > 0
-        assert_scored(2, n_train + gained, [1, 5])
+        assert_scored(2, n_train + gained)
+        assert query.isActive
     finally:
+        refit_may_end.set()
         query.stop()
