@@ -12,8 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from fleetlife.errors import UsageError
+
 _NO_SPLIT = 255
 _MAX_DEPTH = 10
+# The totals of a pass grow with the square of a stage's leaves, so deep trees come in smaller stages.
 _MAX_STAGE_LEAVES = 4096
 
 # Residuals are summed as multiples of this step. Such sums are exact, so the order of addition,
@@ -42,14 +45,11 @@ class BoostSettings:
 
     def __post_init__(self) -> None:
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
-            raise ValueError("learning_rate, row_share and feature_share must lie in (0, 1]")
+            raise UsageError("learning_rate, row_share and feature_share must lie in (0, 1]")
         if min(self.n_trees, self.trees_per_stage, self.leaf_penalty) <= 0:
-            raise ValueError("n_trees, trees_per_stage and leaf_penalty must be positive")
+            raise UsageError("n_trees, trees_per_stage and leaf_penalty must be positive")
         if not (1 <= self.max_depth <= _MAX_DEPTH and 2 <= self.n_bins <= _NO_SPLIT):
-            raise ValueError(f"max_depth must lie in 1..{_MAX_DEPTH} and n_bins in 2..{_NO_SPLIT}")
-        if self.trees_per_stage << self.max_depth > _MAX_STAGE_LEAVES:
-            limit = _MAX_STAGE_LEAVES >> self.max_depth
-            raise ValueError(f"at depth {self.max_depth}, trees_per_stage can be at most {limit}")
+            raise UsageError(f"max_depth must lie in 1..{_MAX_DEPTH} and n_bins in 2..{_NO_SPLIT}")
 
 
 # For jobs that fit many models: fewer and bolder trees, with nearly the accuracy of the full model.
@@ -235,7 +235,8 @@ class Stage:
 
 def stage_ranges(settings: BoostSettings, n_fitted: int, n_wanted: int) -> list[range]:
     """The tree numbers of each stage that takes a model from `n_fitted` trees to `n_wanted`."""
-    numbers, step = range(n_fitted + 1, n_wanted + 1), settings.trees_per_stage
+    numbers = range(n_fitted + 1, n_wanted + 1)
+    step = min(settings.trees_per_stage, _MAX_STAGE_LEAVES >> settings.max_depth)
     return [numbers[start : start + step] for start in range(0, len(numbers), step)]
 
 

@@ -6,9 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-
-class ModelError(ValueError):
-    """A model is absent, malformed, too large, or does not fit the features at hand."""
+from fleetlife.errors import ModelError
 
 
 class TreeEnsemble:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from fleetlife.functions.expressions import name_at
 from fleetlife.operators.columns import missing_as_null, stack_columns, with_blank_row, with_summary
 from fleetlife.operators.histories import last_cycles
-from fleetlife.operators.labels import cycles_left
+from fleetlife.operators.labels import cycles_left, label_stored_rows
 from fleetlife.operators.ordering import running_totals, top_ranked
-from fleetlife.operators.segments import join_per_machine
 from fleetlife.schema import RAW_FEATURES, SENSORS
 from fleetlife.storage import materialize
 
@@ -39,9 +38,7 @@ def labelled_preview(failed: DataFrame, n: int = 5) -> DataFrame:
 
 def rul_frequencies(failed: DataFrame) -> DataFrame:
     """How many stored rows (`n_rows`) have each uncapped `rul`: all that histogram and density need."""
-    copies = failed.groupBy("unit", "cycle_no").agg(F.count("*").alias("n_rows"))
-    labelled = join_per_machine(copies, last_cycles(failed))
-    return materialize(labelled.groupBy(cycles_left().alias("rul")).agg(F.sum("n_rows").alias("n_rows")))
+    return materialize(label_stored_rows(failed).groupBy("rul").agg(F.count("*").alias("n_rows")))
 
 
 def rul_histogram(frequencies: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -46,7 +46,9 @@ def top_ranked(rows: DataFrame, n: int, order: Sequence[Column | str], name: str
 
 
 def newest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
-    """Per key, the whole row that is highest in the `order` columns; null is lowest. Combined map-side."""
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    winner = F.max_by(F.expr(f"struct({others})"), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
+    """Per key, the whole row that is highest in the `order` columns, where null is lowest.
+
+    Spark applies the limit before the shuffle too, so each task sends at most one row per key.
+    """
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("recency", recency).where("recency = 1").drop("recency")

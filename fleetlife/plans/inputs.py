@@ -6,13 +6,13 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlife.errors import InputError
 from fleetlife.operators.labels import truth_by_position
 from fleetlife.operators.ordering import newest
 from fleetlife.schema import CYCLES, TRUTH
 from fleetlife.sources.outputs import Version
 from fleetlife.sources.tables import read_table
 from fleetlife.sources.text import read_telemetry_files, read_truth_file
-from fleetlife.storage import InputError
 
 FileFormat = Literal["parquet", "text"]
 

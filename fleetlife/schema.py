@@ -13,6 +13,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from fleetlife.errors import UsageError
+
 # The columns that identify a machine, unless a job says otherwise.
 MACHINE = ("unit",)
 
@@ -40,7 +42,7 @@ class FeatureSpec:
 
     def __post_init__(self) -> None:
         if self.window < 2:
-            raise ValueError(f"a rolling window needs at least 2 rows, got {self.window}")
+            raise UsageError(f"a rolling window needs at least 2 rows, got {self.window}")
 
     @property
     def inputs(self) -> tuple[str, ...]:

@@ -1,8 +1,9 @@
 """The Spark session: its settings, and running independent actions on it side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,7 +49,15 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def fitting_tasks(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
+    """A partition count for fitting trees, where every task sends statistics of the same, fixed size.
+
+    That is one task per core, fewer if they would fall below `min_rows`, more if above `max_rows`.
+    """
+    return max(1, min(spark.sparkContext.defaultParallelism, n_rows // min_rows), math.ceil(n_rows / max_rows))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's small final stages don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlife.errors import InputError
 from fleetlife.schema import TELEMETRY_LINES, TRUTH_LINES
 from fleetlife.sources.tables import read_table
 from fleetlife.sources.text import read_lines
-from fleetlife.storage import InputError
 
 FILE_KINDS = ("train", "test", "truth")
 

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.functions.trees import ModelError, TreeEnsemble
+from fleetlife.errors import ModelError
+from fleetlife.functions.trees import TreeEnsemble
 from fleetlife.schema import MODEL_NODES, FeatureSpec
 from fleetlife.sources.outputs import Version
 
@@ -68,7 +69,7 @@ class RulModel:
         }
         nodes = self.nodes.add_column(0, "model_name", pa.repeat(self.name, self.nodes.num_rows))
         return {
-            "model_nodes": spark.createDataFrame(nodes).coalesce(1),
+            "model_nodes": spark.createDataFrame(nodes),
             "model_card": spark.createDataFrame(pa.Table.from_pylist([card], _CARD)),
         }
 

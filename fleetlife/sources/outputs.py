@@ -15,8 +15,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlife.errors import InputError
 from fleetlife.session import side_by_side
-from fleetlife.storage import InputError, create_marker, exists, list_names, require_input
+from fleetlife.storage import create_marker, exists, list_names, require_input
 
 
 @dataclass(frozen=True)

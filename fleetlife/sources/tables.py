@@ -2,10 +2,13 @@
 
 import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlife.storage import InputError, is_file, require_input
+from fleetlife.errors import InputError
+from fleetlife.storage import is_file, list_names, require_input
 
 
 def conform(rows: DataFrame, schema: StructType, origin: str) -> DataFrame:
@@ -19,14 +22,23 @@ def conform(rows: DataFrame, schema: StructType, origin: str) -> DataFrame:
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder."""
     require_input(spark, location)
-    return conform(spark.read.parquet(location), schema, location)
+    try:
+        stored = spark.read.parquet(location)
+    except (AnalysisException, Py4JJavaError) as error:
+        raise InputError(f"{location} cannot be read as Parquet") from error
+    return conform(stored, schema, location)
 
 
 def read_stream(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single file, as a stream."""
+    """The Parquet files that arrive in a folder, or a single file, as a stream.
+
+    Files that are there already are checked first, since a stream reads a missing column as nulls.
+    """
     require_input(spark, location)
+    if any(not name.startswith(("_", ".")) for name in list_names(spark, location)):
+        read_table(spark, location, schema)
     if is_file(spark, location):
         # The file source takes folders and patterns only: `feed.parquet` becomes `{feed.parquet}`.
         location = re.sub(r"[^/]+$", r"{\g<0>}", location)

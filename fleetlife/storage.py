@@ -7,9 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-class InputError(ValueError):
-    """An input is missing or does not have the shape that a job needs."""
+from fleetlife.errors import InputError, UsageError
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+            raise UsageError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="fleetlife-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)

@@ -1,11 +1,12 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from fleetlife.errors import InputError
 from fleetlife.schema import CYCLES, TRUTH
 from fleetlife.sources.outputs import Output, UpsertTable, latest_write_per
-from fleetlife.sources.tables import read_table
-from fleetlife.storage import InputError, scratch_folder
-from tests.support import frame, session_settings, tuples, write_rows
+from fleetlife.sources.tables import read_stream, read_table
+from fleetlife.storage import scratch_folder
+from tests.support import frame, session_settings, tuples, write_files, write_rows
 
 
 def test_a_stopped_run_is_invisible_and_a_rerun_replaces_all_tables(spark, tmp_path):
@@ -41,11 +42,19 @@ def test_upserts_replace_their_keys_before_and_after_compaction(spark, tmp_path)
     assert tuples(table.read()) == [(1, 12), (2, 20), (3, 30)]
 
 
-def test_a_missing_table_or_column_is_named(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_table, read_stream])
+def test_a_missing_table_or_column_is_named(spark, tmp_path, read):
     with pytest.raises(InputError, match="not found: .*absent"):
-        read_table(spark, f"{tmp_path}/absent", CYCLES)
+        read(spark, f"{tmp_path}/absent", CYCLES)
     with pytest.raises(InputError, match="lacks the columns cycle_no, os1"):
-        read_table(spark, write_rows(tmp_path / "truth.parquet", TRUTH, []), CYCLES)
+        read(spark, write_rows(tmp_path / "truth.parquet", TRUTH, []), CYCLES)
+    write_files(tmp_path, {"cycles.txt": "1 1 0.5 0.25 90\n"})
+    with pytest.raises(InputError, match="cycles.txt cannot be read as Parquet"):
+        read(spark, f"{tmp_path}/cycles.txt", CYCLES)
+
+
+def test_a_stream_may_start_on_an_empty_folder(spark, tmp_path):
+    assert read_stream(spark, str(tmp_path), CYCLES).isStreaming
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark, tmp_path):

@@ -2,10 +2,10 @@ import gzip
 
 import pytest
 
+from fleetlife.errors import InputError
 from fleetlife.plans.text_sets import ingest_sets, read_ingested
 from fleetlife.sources.deliveries import SetFolders
 from fleetlife.sources.text import read_lines, read_telemetry_files, read_truth_file
-from fleetlife.storage import InputError
 from tests.support import session_settings, tuples, write_files
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from fleetlife.errors import ModelError
 from fleetlife.functions.shapley import TreeExplainer
-from fleetlife.functions.trees import ModelError, TreeEnsemble
+from fleetlife.functions.trees import TreeEnsemble
 from fleetlife.operators.attribution import attributions
 from fleetlife.operators.columns import assemble_vector
 from fleetlife.schema import MODEL_NODES
