@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetlife.session import BROADCAST_ROWS, SEGMENT_CYCLES, create_session
+from fleetlife.session import create_session
 from tests.awkward_fleet import write_awkward_fleet
-from tests.support import session_settings
+from tests.support import FINELY_SPLIT, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -16,11 +16,6 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.python.unix.domain.socket.enabled": "true",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.ui.retainedExecutions": "10",
-        "spark.broadcast.blockSize": "256k",
-        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = create_session("local[4]", settings)
@@ -45,15 +40,5 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory, tiny_tables: str) -
 
 @pytest.fixture
 def finely_split(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of huge ones: cut histories, many partitions, no broadcasts."""
-    settings = {
-        SEGMENT_CYCLES.key: "40",
-        BROADCAST_ROWS.key: "0",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "23",
-        "spark.sql.files.maxPartitionBytes": "32k",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, FINELY_SPLIT):
         yield

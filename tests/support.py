@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,11 +10,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlife.queries.catalog import TABLES
+from fleetlife.session import BROADCAST_ROWS, SEGMENT_CYCLES
+
+# Makes small tables take the paths of huge ones: cut histories, many partitions and no broadcasts.
+FINELY_SPLIT = {
+    SEGMENT_CYCLES.key: "40",
+    BROADCAST_ROWS.key: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "23",
+    "spark.sql.files.maxPartitionBytes": "32k",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
 
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Sequence[Sequence | Mapping]) -> DataFrame:
@@ -77,6 +91,17 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def run_ahead(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> dict[Callable, Future]:
+    """Run the `query` of every selected test that uses the calling fixture, a few at a time.
+
+    On small tables a query mostly waits for Spark's planning, so this takes half the time of one by one.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and rows in any order. Doubles may differ by rounding, and NaN is not null."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
