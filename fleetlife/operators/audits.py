@@ -81,7 +81,7 @@ def sensor_faults(
     earlier = {f"{name}_{back}": F.lag(name, back).over(in_order) for name in deviations for back in (1, 2)}
 
     def findings(sensor: str, deviation: float | None) -> Column:
-        limit = "null" if deviation is None else f"{spike_deviations * deviation}D"
+        limit = "null" if deviation is None else f"double('{spike_deviations * deviation}')"
         rises = f"{sensor}_1 - {sensor}_2, {sensor}_1 - {sensor}"
         has_changed = F.expr(f"({sensor} = {sensor}_1) is not true")
         return F.struct(

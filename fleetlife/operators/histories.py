@@ -26,10 +26,11 @@ def last_cycles(cycles: DataFrame, name: str = "last_cycle", by: Sequence[str] =
 def rows_at_last_cycle(cycles: DataFrame, by: Sequence[str] = MACHINE) -> DataFrame:
     """The whole rows at each machine's highest cycle, copies included.
 
-    Spark applies the rank limit before the shuffle too, so each task sends only its own last rows.
+    Each task shuffles only its own last rows, under a key of its own, so masses of copies stay spread out.
     """
-    recency = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("cycle_no")))
-    return cycles.withColumn("recency", recency).where("recency = 1").drop("recency")
+    recency = F.rank().over(Window.partitionBy(*by, "task").orderBy(F.desc("cycle_no")))
+    candidates = cycles.withColumn("task", F.spark_partition_id()).withColumn("recency", recency).where("recency = 1")
+    return candidates.join(last_cycles(cycles, "cycle_no", by), [*by, "cycle_no"], "left_semi").drop("task", "recency")
 
 
 def last_rows(cycles: DataFrame, n: int = 1, by: Sequence[str] = MACHINE) -> DataFrame:

@@ -45,10 +45,7 @@ def split_histories(
     """
     wanted = cycles if skip is None else cycles.where(~skip)
     oversized = _oversized_histories(cycles, by)
-    if oversized.num_rows:
-        rows = _cut(cycles, wanted, oversized, by, context_rows)
-    else:
-        rows = wanted.selectExpr("*", "bigint(null) as last_cycle", "0L as segment", "false as is_context")
+    rows = _cut(cycles, wanted, oversized, by, context_rows) if oversized.num_rows else _uncut(wanted)
     in_order = segment_window(by)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = rows.withColumns(
@@ -89,6 +86,10 @@ def _oversized_histories(cycles: DataFrame, by: Sequence[str]) -> pa.Table:
     return largest.limit(_MAX_CUT_HISTORIES).drop("n_rows").toArrow()
 
 
+def _uncut(cycles: DataFrame) -> DataFrame:
+    return cycles.selectExpr("*", "bigint(null) as last_cycle", "0L as segment", "false as is_context")
+
+
 def _cut(cycles: DataFrame, wanted: DataFrame, oversized: pa.Table, by: Sequence[str], context_rows: int) -> DataFrame:
     listed = F.broadcast(cycles.sparkSession.createDataFrame(oversized))
     units = oversized["unit"].to_pylist()
@@ -106,18 +107,19 @@ def _cut(cycles: DataFrame, wanted: DataFrame, oversized: pa.Table, by: Sequence
     )
     if not context_rows:
         return own
-    borrowed = _borrowed_cycles(keys, by, context_rows)
+    borrowed = _borrowed_cycles(keys, n_segments, by, context_rows)
     if n_segments * context_rows <= BROADCAST_ROWS.of(cycles):
         borrowed = F.broadcast(borrowed)
     context = cycles.where(in_range).join(borrowed, [*by, "cycle_no"]).withColumn("is_context", F.lit(True))
     return own.unionByName(context, allowMissingColumns=True)
 
 
-def _borrowed_cycles(keys: DataFrame, by: Sequence[str], n: int) -> DataFrame:
+def _borrowed_cycles(keys: DataFrame, n_segments: int, by: Sequence[str], n: int) -> DataFrame:
     """For each segment, the `n` cycle numbers before it. Across gaps they lie in up to `n` segments."""
     highest = F.slice(F.sort_array(F.collect_set("cycle_no"), asc=False), 1, n)
-    tails = keys.groupBy(*by, "segment").agg(highest.alias("tail"))
-    nearest_earlier = Window.partitionBy(*by).orderBy(F.desc("segment")).rowsBetween(1, n)
-    borrowed = F.slice(F.flatten(F.collect_list("tail").over(nearest_earlier)), 1, n)
-    listed = tails.withColumn("borrowed", borrowed)
-    return listed.select(*by, "segment", F.explode("borrowed").alias("cycle_no"))
+    tails = keys.groupBy(*by, "segment").agg(highest.alias("tail")).withColumnRenamed("segment", "cycle_no")
+    # A machine's segments form a history of their own, which is cut in turn if it is still too long.
+    tails = split_histories(tails, by, n) if n_segments > SEGMENT_CYCLES.of(keys) else _uncut(tails)
+    earlier = F.collect_list("tail").over(segment_window(by).rowsBetween(-n, -1))
+    listed = tails.withColumn("borrowed", F.slice(F.flatten(F.reverse(earlier)), 1, n)).where("not is_context")
+    return listed.selectExpr(*by, "cycle_no as segment", "explode(borrowed) as lent").toDF(*by, "segment", "cycle_no")

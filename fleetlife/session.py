@@ -14,14 +14,15 @@ class Limit(NamedTuple):
 
     key: str
     default: int
+    least: int = 0
 
     def of(self, rows: DataFrame) -> int:
         """The value in the session that the rows belong to."""
-        return int(rows.sparkSession.conf.get(self.key, str(self.default)))
+        return max(self.least, int(rows.sparkSession.conf.get(self.key, str(self.default))))
 
 
 # A history with more rows than this is cut into segments of this many cycles.
-SEGMENT_CYCLES = Limit("spark.fleetlife.segmentCycles", 32_768)
+SEGMENT_CYCLES = Limit("spark.fleetlife.segmentCycles", 32_768, least=2)
 # A table of a few key columns is broadcast up to this many rows, which is about 100 MB.
 BROADCAST_ROWS = Limit("spark.fleetlife.broadcastRows", 2_000_000)
 

@@ -59,10 +59,11 @@ class Output:
     spark: SparkSession
     location: str
 
-    def _markers(self) -> list[tuple[int, str]]:
+    def _markers(self) -> Iterator[tuple[int, str]]:
+        """Version numbers and their states, newest first."""
         names = list_names(self.spark, f"{self.location}/_versions")
         parts = (name.partition(".") for name in names)
-        return [(int(number), state) for number, _, state in parts if number.isdigit()]
+        return ((int(number), state) for number, _, state in parts if number.isdigit())
 
     def _mark(self, number: int, state: str) -> None:
         create_marker(self.spark, f"{self.location}/_versions/{number:09d}.{state}")
@@ -73,7 +74,7 @@ class Output:
 
         With `replaces=False` it adds to the versions before it, for `read_all` to combine.
         """
-        number = max((number for number, _ in self._markers()), default=0) + 1
+        number = next((number for number, _ in self._markers()), 0) + 1
         self._mark(number, "started")
         yield Version(self.spark, self.location, number)
         self._mark(number, "replaces" if replaces else "adds")
@@ -82,11 +83,11 @@ class Output:
         """The finished versions that no later one replaces, oldest first. Others are never read again."""
         live = []
         for number, state in self._markers():
-            if state == "replaces":
-                live.clear()
             if state != "started":
                 live.append(Version(self.spark, self.location, number))
-        return live
+            if state == "replaces":
+                break
+        return live[::-1]
 
     def obsolete_paths(self) -> list[str]:
         """The folders and markers of replaced and abandoned versions, for a retention job to remove."""
@@ -109,9 +110,9 @@ class Output:
         """A table of the latest finished run."""
         return self.latest().read(table)
 
-    def read_all(self, table: str) -> DataFrame:
-        """A table's rows from all live versions, with their number in the column `version`."""
-        paths = [version.path(table) for version in self._required_versions()]
+    def read_all(self, table: str, versions: Sequence[Version] = ()) -> DataFrame:
+        """A table's rows from the given or else all live versions, with their number in `version`."""
+        paths = [version.path(table) for version in versions or self._required_versions()]
         return self.spark.read.option("basePath", f"{self.location}/{table}").parquet(*paths)
 
 
@@ -150,11 +151,12 @@ class UpsertTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, those that match one of its rows in all of its columns."""
-        rows = self._output.read_all("rows")
+        versions = self._output.live_versions()
+        rows = self._output.read_all("rows", versions)
         columns = [name for name in rows.columns if name != "version"]
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
-        if len(self._output.live_versions()) > 1:
+        if len(versions) > 1:
             rows = self._resolve(rows)
         return rows.select(*columns)
 

@@ -37,9 +37,10 @@ def read_stream(
     Files that are there already are checked first, since a stream reads a missing column as nulls.
     """
     require_input(spark, location)
-    if any(not name.startswith(("_", ".")) for name in list_names(spark, location)):
+    is_single = is_file(spark, location)
+    if is_single or any(not name.startswith(("_", ".")) for name in list_names(spark, location)):
         read_table(spark, location, schema)
-    if is_file(spark, location):
+    if is_single:
         # The file source takes folders and patterns only: `feed.parquet` becomes `{feed.parquet}`.
         location = re.sub(r"[^/]+$", r"{\g<0>}", location)
     reader = spark.readStream.schema(schema)

@@ -65,11 +65,10 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder from last to first, each fetched on demand; none if there is no folder."""
+    file_system, pattern = _resolve(spark, f"{folder}/*")
+    return (entry.getPath().getName() for entry in reversed(file_system.globStatus(pattern)))
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

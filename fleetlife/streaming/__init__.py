@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-None of them uses a watermark: no message is too late, and the tables do not depend on arrival order or
+None of them needs a watermark: no message is too late, and the tables do not depend on arrival order or
 batch boundaries. Every write is an upsert, so a batch that is replayed after a stop changes nothing.
 """

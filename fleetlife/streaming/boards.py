@@ -43,14 +43,22 @@ class DailyDrift(StreamJob):
     """Keeps each sensor's mean per UTC day of sending, and its `drift` from the training fleet's mean in
     training deviations. A late message revises its own day.
 
-    To count a message once however late its copy comes, the state store holds every `msg_id`.
+    To count a message once however late its copy comes, the state store holds every `msg_id`. If files
+    arrive in the order of `received_at` to within some time such as '2 days', name it as `disorder`: ids are
+    then forgotten after that time. How long a message took to be received still does not matter.
     """
 
     def __init__(
-        self, feed: DataFrame, failed: DataFrame, output: str, sensors: Sequence[str] = KEPT_SENSORS
+        self,
+        feed: DataFrame,
+        failed: DataFrame,
+        output: str,
+        sensors: Sequence[str] = KEPT_SENSORS,
+        disorder: str | None = None,
     ) -> None:
         super().__init__(feed.sparkSession, output)
-        self._feed, self._failed, self._sensors = feed, failed, sensors
+        self._feed = feed.withWatermark("received_at", disorder) if disorder else feed
+        self._failed, self._sensors = failed, sensors
         self._days = self._keyed_table("drift", ["sent_day", "sensor"])
 
     @cached_property
@@ -60,9 +68,9 @@ class DailyDrift(StreamJob):
 
     def changes(self) -> DataFrame:
         dated = valid_messages(self._feed).withColumn("sent_day", utc_date("sent_at"))
-        once = dated.where("sent_day is not null").select("msg_id", "sent_day", *self._sensors)
+        messages = dated.where("sent_day is not null").select("msg_id", "received_at", "sent_day", *self._sensors)
         return (
-            stack_columns(once.dropDuplicates(["msg_id"]), self._sensors, keep=["sent_day"])
+            stack_columns(messages.dropDuplicates(["msg_id", "received_at"]), self._sensors, keep=["sent_day"])
             .where("value is not null")
             .groupBy("sent_day", "column_no")
             .agg(F.count("value").alias("n_values"), F.avg("value").alias("mean_value"))

@@ -64,9 +64,9 @@ _TRUTH_LINES = {
 }
 
 
-def write_awkward_fleet(folder: Path, sample: Path) -> str:
+def write_awkward_fleet(folder: Path, sample: Path, seed: int = 7) -> str:
     """Write all tables. Readings are drawn from those of `sample`, whose stored models then apply."""
-    draw = Random(7)
+    draw = Random(seed)
     pool = read_rows(sample, "train_cycles")
 
     def readings() -> dict:

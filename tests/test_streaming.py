@@ -1,6 +1,6 @@
 """Streams get their input in random order and several batches, and are stopped and restarted on the way."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from random import Random
 from threading import Event
 
@@ -123,6 +123,22 @@ def test_ingest_takes_only_new_files_and_quarantines_each_message_once(spark, tm
     assert tuples(job.quarantine.read(), "msg_id", "reason") == [(2, "no_unit"), (3, "cycle_below_one")]
 
 
+def test_with_bounded_disorder_drift_forgets_ids_but_still_revises_old_days(spark, awkward_tables, tmp_path):
+    inbox, failed = Inbox(spark, tmp_path), Catalog(spark, awkward_tables)["train_cycles"]
+
+    def message(day):
+        keys = {"msg_id": day, "unit": 1, "cycle_no": 1}
+        return {**keys, "sent_at": MOMENT, "received_at": MOMENT + timedelta(days=day), "s2": day}
+
+    for days in ([0, 0, 10], [10, 20]):
+        inbox.deliver("cycle_feed", list(map(message, days)))
+        job = DailyDrift(inbox.stream("cycle_feed"), failed, str(tmp_path / "output"), disorder="2 days")
+        query = job.start()
+        query.awaitTermination()
+    assert tuples(job.result(), "sent_day", "n_values", "mean_value") == [(MOMENT.date(), 3, 10)]
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+
+
 def test_an_unusable_renewal_takes_a_run_off_the_metrics(spark, awkward_tables, tmp_path):
     inbox, tables, output = Inbox(spark, tmp_path), Catalog(spark, awkward_tables), str(tmp_path / "output")
     inbox.deliver("forecast_log", [(1, 1, 1, 150, 23.0), (2, 2, 1, 150, 16.0)])
