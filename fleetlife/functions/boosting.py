@@ -78,6 +78,8 @@ class Stage:
     """Consecutive trees that grow together, a level per pass, with one more pass for their leaves.
 
     Node i has the children 2i + 1 and 2i + 2. A node that is not worth splitting sends all rows left.
+    Arrays are indexed by tree first: its `candidates` are the features that it drew, and an inner node
+    sends left the rows whose bin of `feature_no` is at most `last_left_bin`.
     """
 
     def __init__(self, settings: BoostSettings, tree_numbers: range, n_features: int) -> None:
@@ -157,28 +159,36 @@ class Stage:
                 totals[1, tree, slot] = np.bincount(cell, weights, n_pairs * n_bins)
         return totals.ravel()
 
+    def _running_sums(self, totals: np.ndarray, nodes: slice) -> np.ndarray:
+        """Counts and residual sums up to each bin, by tree, node of the level and feature.
+
+        A node that was not measured holds what its sibling leaves of their parent.
+        """
+        shape = (2, *self.candidates.shape, -1, self.settings.n_bins)
+        measured = totals.reshape(shape).transpose(0, 1, 3, 2, 4).cumsum(axis=-1)
+        if self.level == 0:
+            return measured
+        own, sibling = measured.repeat(2, axis=2), (self._parents - measured).repeat(2, axis=2)
+        return np.where(self.is_measured[:, nodes, None, None], own, sibling)
+
     def _split(self, totals: np.ndarray) -> None:
         """Give each node of the level the split that lowers the penalized squared error most."""
-        nodes = slice(2**self.level - 1, 2 ** (self.level + 1) - 1)
-        shape = (2, *self.candidates.shape, -1, self.settings.n_bins)
-        running = totals.reshape(shape).transpose(0, 1, 3, 2, 4).cumsum(axis=-1)
-        if self.level:
-            measured = self.is_measured[:, nodes, None, None]
-            siblings = self._parents - running
-            running = np.where(measured, running.repeat(2, axis=2), siblings.repeat(2, axis=2))
-        self._parents = running
 
         def merit(side: np.ndarray) -> np.ndarray:
-            return side[1] ** 2 / (side[0] + self.settings.leaf_penalty)
+            count, residual_sum = side
+            return residual_sum**2 / (count + self.settings.leaf_penalty)
 
-        whole = running[..., -1:]
-        gain = (merit(running) + merit(whole - running) - merit(whole)).reshape(*running.shape[1:3], -1)
+        nodes = slice(2**self.level - 1, 2 ** (self.level + 1) - 1)
+        left = self._parents = self._running_sums(totals, nodes)
+        whole = left[..., -1:]
+        gain = (merit(left) + merit(whole - left) - merit(whole)).reshape(*left.shape[1:3], -1)
         slot, last_bin = np.divmod(gain.argmax(axis=-1), self.settings.n_bins)
         tree, node = np.indices(slot.shape)
-        n_left, n_rows = running[0, tree, node, slot, last_bin], running[0, :, :, 0, -1]
+        n_left, n_rows = left[0, tree, node, slot, last_bin], whole[0, :, :, 0, 0]
         splits = (gain.max(axis=-1) > 0) & (n_left > 0) & (n_left < n_rows)
         self.feature_no[:, nodes] = self.candidates[tree, slot]
         self.last_left_bin[:, nodes] = np.where(splits, last_bin, _NO_SPLIT)
+
         left_child = 2 * (nodes.start + node) + 1
         self.is_measured[tree, left_child] = splits & (2 * n_left <= n_rows)
         self.is_measured[tree, left_child + 1] = ~self.is_measured[tree, left_child]

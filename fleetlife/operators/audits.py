@@ -13,9 +13,7 @@ from fleetlife.operators.segments import rows_since, segment_window, split_histo
 from fleetlife.schema import DEFAULT_FEATURES, EXCLUDED_SENSORS, MACHINE, SENSORS, FeatureSpec
 
 
-def history_quality(
-    cycles: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by: Sequence[str] = MACHINE
-) -> DataFrame:
+def history_quality(cycles: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by: Sequence[str] = MACHINE) -> DataFrame:
     """Per machine: copies, lost cycles, incomplete cycles, and cycles that get all rolling features.
 
     Only two flags per row are shuffled, not the readings.

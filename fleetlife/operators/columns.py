@@ -15,9 +15,7 @@ def missing_as_null(rows: DataFrame, columns: Sequence[str] = READINGS) -> DataF
     return rows.withColumns({name: finite(name) for name in columns})
 
 
-def select_readings(
-    cycles: DataFrame, columns: Sequence[str] = SENSORS, by: Sequence[str] = MACHINE
-) -> DataFrame:
+def select_readings(cycles: DataFrame, columns: Sequence[str] = SENSORS, by: Sequence[str] = MACHINE) -> DataFrame:
     """The keys and the given readings, by default all sensors, with missing values as null."""
     return missing_as_null(cycles.selectExpr(*by, "cycle_no", *columns), columns)
 

@@ -25,9 +25,7 @@ _NOISE = 1e-12
 _STEPS = pa.schema({"step_no": pa.int32(), "sensor": pa.string(), "rmse": pa.float64(), "n_rows": pa.int64()})
 
 
-def redundancy_groups(
-    cycles: DataFrame, sensors: Sequence[str] = SENSORS, min_correlation: float = 0.7
-) -> DataFrame:
+def redundancy_groups(cycles: DataFrame, sensors: Sequence[str] = SENSORS, min_correlation: float = 0.7) -> DataFrame:
     """Group the sensors that chains of strong correlations connect; the first one names the group."""
     pairs = pairwise_moments(cycles, sensors)
     links = pairs.where("a != b").where(F.abs("correlation") >= min_correlation).select("a", "b").toArrow()

@@ -20,6 +20,15 @@ _SIDED = ("mean", "squares", "low", "high")
 _TASK_COLUMNS = ("n", "products", *(f"{name}_{side}" for name in _SIDED for side in "ab"))
 
 
+def _pairwise_extreme(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """Entry (a, b) is the extreme of column a over the rows that have b. Whole rows count for every b."""
+    is_whole = ~np.isnan(values).any(axis=0)
+    patchy = values[:, ~is_whole]
+    of_whole = pick.reduce(values[:, is_whole], axis=1, initial=np.nan)
+    of_patchy = [pick.reduce(patchy[:, ~np.isnan(column)], axis=1, initial=np.nan) for column in patchy]
+    return pick(of_whole, of_patchy).T
+
+
 def _task_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Entry (a, b) of each matrix describes column a over the rows that have both a and b."""
     n, sums, squares, products = np.zeros((4, width, width))
@@ -36,14 +45,8 @@ def _task_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         sums += centred @ mask.T
         squares += (centred * centred) @ mask.T
         products += centred @ centred.T
-
-        is_whole = present.all(axis=0)
-        patchy = values[:, ~is_whole]
-        parts = [(slice(None), values[:, is_whole])]
-        parts += [([b], patchy[:, ~np.isnan(patchy[b])]) for b in range(width)]
-        for b, part in parts:
-            for extreme, pick in ((low, np.fmin), (high, np.fmax)):
-                extreme[:, b] = pick(extreme[:, b], pick.reduce(part, axis=1, initial=np.nan, keepdims=True))
+        low = np.fmin(low, _pairwise_extreme(values, np.fmin))
+        high = np.fmax(high, _pairwise_extreme(values, np.fmax))
 
     shift = sums / np.where(n > 0, n, np.nan)
     sided = (centre + shift, squares - sums * shift, low, high)

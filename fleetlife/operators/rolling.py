@@ -23,9 +23,7 @@ from fleetlife.operators.segments import SEGMENT_COLUMNS, split_histories
 from fleetlife.schema import DEFAULT_FEATURES, MACHINE, FeatureSpec
 
 
-def rolling_features(
-    cycles: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by: Sequence[str] = MACHINE
-) -> DataFrame:
+def rolling_features(cycles: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by: Sequence[str] = MACHINE) -> DataFrame:
     """The features at every distinct cycle, with the machine's `last_cycle`.
 
     A window counts rows, so it reaches across gaps. A mean and its deviation are null unless all of the
@@ -34,9 +32,7 @@ def rolling_features(
     return roll_segments(segments_for(cycles, spec, by), spec, by)
 
 
-def latest_features(
-    cycles: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by: Sequence[str] = MACHINE
-) -> DataFrame:
+def latest_features(cycles: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by: Sequence[str] = MACHINE) -> DataFrame:
     """One row per machine: its highest `cycle_no` and each feature's last known value."""
     readings = select_readings(cycles, spec.inputs, by)
     segments = split_histories(readings, by, spec.window - 1, skip=_precedes_full_window(spec, by))

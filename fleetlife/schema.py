@@ -67,9 +67,7 @@ _READING_TYPES = dict.fromkeys(READINGS, DoubleType())
 
 CYCLES = _table(unit=LongType(), cycle_no=LongType(), **_READING_TYPES)
 TRUTH = _table(unit=LongType(), rul=LongType())
-TELEMETRY_LINES = _table(
-    set_id=LongType(), file_kind=StringType(), line_no=LongType(), line_text=StringType()
-)
+TELEMETRY_LINES = _table(set_id=LongType(), file_kind=StringType(), line_no=LongType(), line_text=StringType())
 TRUTH_LINES = _table(set_id=LongType(), line_no=LongType(), line_text=StringType())
 FEED = _table(
     msg_id=LongType(),

@@ -131,9 +131,7 @@ class RunMetrics(StreamJob):
     Only estimates for a machine's last cycle reach the state: one row per run and machine.
     """
 
-    def __init__(
-        self, log: DataFrame, runs: DataFrame, in_service: DataFrame, truth: DataFrame, output: str
-    ) -> None:
+    def __init__(self, log: DataFrame, runs: DataFrame, in_service: DataFrame, truth: DataFrame, output: str) -> None:
         super().__init__(log.sparkSession, output)
         self._log, self._caps = log, runs.select("run_id", "rul_cap")
         self._points = evaluation_points(in_service, truth)

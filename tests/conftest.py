@@ -18,7 +18,8 @@ def spark() -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("local[4]", settings)
+    # Four cores, and a second attempt for a task that fails.
+    session = create_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

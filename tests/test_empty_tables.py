@@ -1,19 +1,11 @@
 """A fleet without any rows is no error: reports keep their fixed rows, and everything else is empty."""
 
-import inspect
-
 import pytest
 
-from fleetlife.queries import exploration, features, feed, forecasts, modelling, scoring, text
+from fleetlife.queries import exploration, modelling, scoring
+from fleetlife.queries.registry import ready_made_queries
 from tests.support import read_rows, run_ahead, tuples, write_tables
 
-QUERIES = [
-    query
-    for module in (exploration, features, feed, forecasts, modelling, scoring, text)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-]
-
 FIXED_ROWS = {
     exploration.approx_sensor_quantiles: 42,
     exploration.constant_sensor_audit: 21,
@@ -36,7 +28,7 @@ def empty_results(request, spark, tmp_path_factory, tiny_tables):
     return run_ahead(request, spark, folder)
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", ready_made_queries().values(), ids=ready_made_queries())
 def test_on_empty_tables(empty_results, query):
     assert empty_results[query].result().num_rows == FIXED_ROWS.get(query, 0)
 
