@@ -1,15 +1,14 @@
 """Checks to run before trusting a model: on histories, on sensors and on the truth."""
 
-from collections.abc import Mapping, Sequence
-from itertools import starmap
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.functions.expressions import all_present, name_at
 from fleetlife.operators.columns import select_readings, stack_columns, with_blank_row
 from fleetlife.operators.histories import last_cycles
-from fleetlife.operators.segments import rows_since, segment_window, split_histories
+from fleetlife.operators.segments import SEGMENT_COLUMNS, rows_since, segment_window, split_histories
 from fleetlife.schema import DEFAULT_FEATURES, EXCLUDED_SENSORS, MACHINE, SENSORS, FeatureSpec
 
 
@@ -74,32 +73,39 @@ def sensor_faults(
     `n_stuck` counts the cycles that end `stuck_rows` equal readings. `n_spikes` counts the readings that
     lie above both neighbours, or below both, by more than `spike_deviations` of the sensor's `deviations`.
     """
-    in_order = segment_window()
-    segments = split_histories(select_readings(cycles, list(deviations)), context_rows=max(stuck_rows - 1, 2))
-    earlier = {f"{name}_{back}": F.lag(name, back).over(in_order) for name in deviations for back in (1, 2)}
-
-    def findings(sensor: str, deviation: float | None) -> Column:
-        limit = "null" if deviation is None else f"double('{spike_deviations * deviation}')"
-        rises = f"{sensor}_1 - {sensor}_2, {sensor}_1 - {sensor}"
-        has_changed = F.expr(f"({sensor} = {sensor}_1) is not true")
-        return F.struct(
-            F.expr(f"'{sensor}' as sensor"),
-            (rows_since(has_changed) >= stuck_rows - 1).alias("is_stuck"),
-            F.expr(f"least({rises}) > {limit} and {sensor} + {sensor}_2 is not null as follows_peak"),
-            F.expr(f"greatest({rises}) < -{limit} and {sensor} + {sensor}_2 is not null as follows_dip"),
-        )
+    sensors, in_order = list(deviations), segment_window()
+    segments = split_histories(select_readings(cycles, sensors), context_rows=max(stuck_rows - 1, 2))
+    neighbours = segments.select("unit", "cycle_no", *SEGMENT_COLUMNS, F.struct(*sensors).alias("third")).withColumns(
+        {"second": F.lag("third").over(in_order), "first": F.lag("third", 2).over(in_order)}
+    )
+
+    def is_spike(sensor: str) -> str:
+        """Lying beyond both neighbours by a margin is lying that far outside the range between them."""
+        if deviations[sensor] is None:
+            return "false"
+        before, reading, after = (f"{row}.{sensor}" for row in ("first", "second", "third"))
+        outside = f"abs({reading} - ({before} + {after}) / 2) - abs({before} - {after}) / 2"
+        return f"{outside} > double('{spike_deviations * deviations[sensor]}')"
 
+    # With one bit per sensor, a single sliding aggregate finds the runs of all sensors.
+    repeats = _as_bits(f"third.{sensor} = second.{sensor}" for sensor in sensors)
+    run = in_order.rowsBetween(2 - stuck_rows, Window.currentRow)
     return (
-        segments.withColumns(earlier)
-        .withColumn("findings", F.array(*starmap(findings, deviations.items())))
-        .where("not is_context")
-        .selectExpr("unit", "inline(findings)")
-        .where("is_stuck or follows_peak or follows_dip")
+        neighbours.withColumns({"repeats": repeats, "spikes": _as_bits(map(is_spike, sensors))})
+        .withColumn("stuck", F.bit_and("repeats").over(run))
+        .where("not is_context and stuck | spikes != 0")
+        .select("*", F.posexplode(F.lit(sensors)).alias("bit", "sensor"))
         .groupBy("unit", "sensor")
-        .agg(F.expr("count_if(is_stuck) as n_stuck"), F.expr("count_if(follows_peak or follows_dip) as n_spikes"))
+        .agg(F.expr("sum(getbit(stuck, bit)) as n_stuck"), F.expr("sum(getbit(spikes, bit)) as n_spikes"))
+        .where("n_stuck + n_spikes > 0")
     )
 
 
+def _as_bits(conditions: Iterable[str]) -> Column:
+    """Up to 63 SQL conditions as the bits of one number, the first being the lowest."""
+    return F.expr(" + ".join(f"if({condition}, {1 << bit}L, 0)" for bit, condition in enumerate(conditions)))
+
+
 def truth_alignment(in_service: DataFrame, truth: DataFrame) -> DataFrame:
     """Pair machines in service with their truth by key, and give every mismatch a `status`."""
     status = (

@@ -71,6 +71,13 @@ def run_metrics(inbox, tables, output):
     return RunMetrics(inbox.stream("forecast_log"), *standing, output)
 
 
+def retrain(inbox, tables, output):
+    streams = (inbox.stream("cycle_feed"), inbox.stream("failure_notices"))
+    fleets = (tables["train_cycles"], tables["test_cycles"])
+    settings = BoostSettings(n_trees=3, learning_rate=0.5, max_depth=2)
+    return RetrainAndRescore(*streams, *fleets, output, settings=settings, refit_after=2)
+
+
 FINAL_RESULTS = {
     ingest: feed_sql.WINNING_MESSAGES,
     last_readings: feed_sql.LIVE_READINGS,
@@ -152,15 +159,7 @@ def test_a_stream_keeps_estimating_during_a_refit_and_then_switches(spark, awkwa
     messages = read_rows(awkward_tables, "cycle_feed")
     inbox.deliver("cycle_feed", messages[:100])
     inbox.deliver("failure_notices", [(1, 1, MOMENT)])
-    job = RetrainAndRescore(
-        inbox.stream("cycle_feed"),
-        inbox.stream("failure_notices"),
-        tables["train_cycles"],
-        tables["test_cycles"],
-        str(tmp_path / "output"),
-        settings=BoostSettings(n_trees=3, learning_rate=0.5, max_depth=2),
-        refit_after=2,
-    )
+    job = retrain(inbox, tables, str(tmp_path / "output"))
     features = rolling_features(merge_messages(tables["test_cycles"], tables["cycle_feed"]))
     latest = last_rows(features)
     n_train = run_sql(awkward_tables, features_sql.TRAINING_SET).num_rows
@@ -197,3 +196,17 @@ def test_a_stream_keeps_estimating_during_a_refit_and_then_switches(spark, awkwa
     finally:
         refit_may_end.set()
         query.stop()
+
+
+def test_a_refit_that_was_cut_short_is_made_up_for_after_a_restart(spark, awkward_tables, tmp_path, monkeypatch):
+    tables = Catalog(spark, awkward_tables)
+
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(retraining, "failed_histories", stop)
+        retrain(tables, tables, str(tmp_path)).catch_up()
+    job = retrain(tables, tables, str(tmp_path))
+    assert set(tuples(job.result(), "model_version")) == {(1,)}
+    assert set(tuples(job.catch_up(), "model_version")) == {(2,)}
