@@ -45,7 +45,7 @@ def top_ranked(rows: DataFrame, n: int, order: Sequence[Column | str], name: str
     return rows.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def newest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+def newest(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Per key, the whole row that is highest in the `order` columns, where null is lowest.
 
     Spark applies the limit before the shuffle too, so each task sends at most one row per key.
