@@ -19,17 +19,3 @@ def unpack(packed: pa.ListArray, width: int) -> np.ndarray:
 def to_column(values: np.ndarray) -> pa.Array:
     """Floats as an Arrow column, with null for NaN."""
     return pa.array(values, from_pandas=True)
-
-
-def to_compressed(values: np.ndarray) -> bytes:
-    """A float vector as one binary cell. Histograms, which are mostly zeros, shrink several times."""
-    return values.nbytes.to_bytes(8) + pa.compress(values, "lz4", asbytes=True)
-
-
-def sum_compressed(cells: Iterable[pa.Scalar]) -> np.ndarray:
-    """The sum of one or more vectors from `to_compressed`."""
-    total = 0.0
-    for cell in cells:
-        buffer = cell.as_buffer()
-        total += np.frombuffer(pa.decompress(buffer[8:], int.from_bytes(buffer[:8]), "lz4"))
-    return total

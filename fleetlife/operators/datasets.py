@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fleetlife.operators.columns import complete_rows, drop_excluded_sensors, missing_as_null
 from fleetlife.operators.labels import cycles_left, label_cycles, with_capped_rul
 from fleetlife.operators.rolling import latest_features, rolling_features
-from fleetlife.schema import DEFAULT_FEATURES, MACHINE, RAW_FEATURES, RUL_CAP, FeatureSpec
+from fleetlife.schema import DEFAULT_FEATURES, KEPT_SENSORS, MACHINE, RUL_CAP, SETTINGS, FeatureSpec, sensors_without
 
 
 def both_splits(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -15,10 +15,11 @@ def both_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     return train.selectExpr("'train' as split", "*").unionByName(test.selectExpr("'test' as split", "*"))
 
 
-def raw_training_rows(failed: DataFrame) -> DataFrame:
-    """Every distinct cycle of failed machines with the raw features, complete or not, and `rul`."""
-    readings = missing_as_null(drop_excluded_sensors(failed), RAW_FEATURES)
-    return label_cycles(readings).select("unit", "cycle_no", *RAW_FEATURES, "rul")
+def raw_training_rows(failed: DataFrame, sensors: Sequence[str] = KEPT_SENSORS) -> DataFrame:
+    """Every distinct cycle of failed machines with the settings and sensors, complete or not, and `rul`."""
+    features = (*SETTINGS, *sensors)
+    readings = missing_as_null(drop_excluded_sensors(failed, sensors_without(sensors)), features)
+    return label_cycles(readings).select("unit", "cycle_no", *features, "rul")
 
 
 def training_rows(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetlife.operators.histories import distinct_cycles, last_rows
 from fleetlife.schema import MACHINE
-from fleetlife.session import BROADCAST_ROWS, SEGMENT_CYCLES
+from fleetlife.session import BROADCAST_ROWS, SEGMENT_CYCLES, full_parallelism
+from fleetlife.storage import materialize
 
 SEGMENT_COLUMNS = ("segment", "position", "is_context")
 
@@ -63,16 +64,28 @@ def last_distinct_cycles(cycles: DataFrame, n: int, by: Sequence[str] = MACHINE)
     return last_rows(split_histories(cycles, by).select(*cycles.columns), n, by)
 
 
-def join_per_machine(rows: DataFrame, per_machine: DataFrame, by: Sequence[str] = MACHINE) -> DataFrame:
-    """Inner join of rows that have a `cycle_no` with a narrow table of one row per machine.
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:
+    """Inner join with a narrow table of one row per key, where one key may hold any share of the rows.
 
-    That table is counted, and broadcast if it is small enough. Otherwise the join is salted by segment.
+    That table is computed once, counted, and broadcast if it is small enough. Otherwise the rows of a key
+    are spread out by their `salt`.
     """
-    if per_machine.count() <= BROADCAST_ROWS.of(rows):
-        return rows.join(F.broadcast(per_machine), list(by))
-    salted = rows.withColumn("segment", _segment_of(rows))
-    per_segment = salted.select(*by, "segment").distinct().join(per_machine, list(by))
-    return salted.join(per_segment, [*by, "segment"]).drop("segment")
+    lookup = materialize(lookup)
+    if lookup.count() <= BROADCAST_ROWS.of(rows):
+        return rows.join(F.broadcast(lookup), list(on))
+    salted = rows.withColumn("salt", salt)
+    per_salt = salted.select(*on, "salt").distinct().join(lookup, list(on))
+    return salted.join(per_salt, [*on, "salt"]).drop("salt")
+
+
+def join_per_machine(rows: DataFrame, per_machine: DataFrame, by: Sequence[str] = MACHINE) -> DataFrame:
+    """`join_lookup` of rows that have a `cycle_no` with one row per machine, salted by segment."""
+    return join_lookup(rows, per_machine, by, _segment_of(rows))
+
+
+def join_across_machines(machines: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`join_lookup` of rows that have a `unit` on a key that many machines share, salted by machine."""
+    return join_lookup(machines, lookup, on, F.pmod(F.xxhash64("unit"), full_parallelism(machines.sparkSession)))
 
 
 def _segment_of(rows: DataFrame) -> Column:

@@ -1,5 +1,6 @@
 """Column roles, modelling defaults and the declared schema of every input table."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -32,6 +33,18 @@ RAW_FEATURES = SETTINGS + KEPT_SENSORS
 RUL_CAP = 125
 
 
+def known_sensors(names: Collection[str]) -> tuple[str, ...]:
+    """The named sensors in the order of their numbers. Fails on a name that is no sensor."""
+    if unknown := sorted(set(names) - set(SENSORS)):
+        raise UsageError(f"unknown sensors: {', '.join(unknown)}; the sensors are {SENSORS[0]} to {SENSORS[-1]}")
+    return tuple(sensor for sensor in SENSORS if sensor in names)
+
+
+def sensors_without(excluded: Collection[str]) -> tuple[str, ...]:
+    """All sensors but the named ones."""
+    return known_sensors(set(SENSORS) - set(known_sensors(excluded)))
+
+
 @dataclass(frozen=True)
 class FeatureSpec:
     """Which rolling features to build: settings as they are, and each sensor's level and noise."""

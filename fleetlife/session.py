@@ -1,6 +1,5 @@
 """The Spark session: its settings, and running independent actions on it side by side."""
 
-import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
@@ -18,13 +17,21 @@ class Limit(NamedTuple):
 
     def of(self, rows: DataFrame) -> int:
         """The value in the session that the rows belong to."""
-        return max(self.least, int(rows.sparkSession.conf.get(self.key, str(self.default))))
+        return self.in_session(rows.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        """The value in a session."""
+        return max(self.least, int(spark.conf.get(self.key, str(self.default))))
 
 
 # A history with more rows than this is cut into segments of this many cycles.
 SEGMENT_CYCLES = Limit("spark.fleetlife.segmentCycles", 32_768, least=2)
 # A table of a few key columns is broadcast up to this many rows, which is about 100 MB.
 BROADCAST_ROWS = Limit("spark.fleetlife.broadcastRows", 2_000_000)
+# A new table that streams look machines up in has this many folders; some thousand machines each suit.
+TABLE_BUCKETS = Limit("spark.fleetlife.tableBuckets", 32, least=1)
+
+_MAX_ACTIONS_AT_ONCE = 16
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -50,16 +57,8 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def fitting_tasks(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
-    """A partition count for fitting trees, where every task sends statistics of the same, fixed size.
-
-    That is one task per core, fewer if they would fall below `min_rows`, more if above `max_rows`.
-    """
-    return max(1, min(spark.sparkContext.defaultParallelism, n_rows // min_rows), math.ceil(n_rows / max_rows))
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's small final stages don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

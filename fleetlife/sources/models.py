@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.errors import ModelError
+from fleetlife.errors import ModelError, UsageError
 from fleetlife.functions.trees import TreeEnsemble
 from fleetlife.schema import MODEL_NODES, FeatureSpec
 from fleetlife.sources.outputs import Version
@@ -27,6 +27,14 @@ _CARD = pa.schema(
 )
 
 
+def require_bounded_size(n_trees: int, max_depth: int, n_bins: int) -> None:
+    """Refuse, before a long fit, an ensemble that is empty or could grow too large to load."""
+    if min(n_trees, max_depth, n_bins - 1) < 1:
+        raise UsageError("n_trees and max_depth must be at least 1, and n_bins at least 2")
+    if n_trees * (2 ** (max_depth + 1) - 1) > MAX_MODEL_NODES:
+        raise UsageError(f"{n_trees} trees of depth {max_depth} could have more than {MAX_MODEL_NODES} nodes")
+
+
 def fetch_nodes(nodes: DataFrame, name: str) -> pa.Table:
     """One model from a table of nodes. Fails if it is absent or too large."""
     named = nodes.where(F.col("model_name") == name).select(*MODEL_NODES.names[1:])

@@ -3,12 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.errors import InputError, UsageError
 
+# The paths from `create_file` and `claim_folder`: all that `remove_if_own` may remove.
+_made_here: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -71,10 +75,56 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     return (entry.getPath().getName() for entry in reversed(file_system.globStatus(pattern)))
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file. Fails if it exists already."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern names."""
+    file_system, path = _resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(path) or ()]
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def create_file(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file. Raises `FileExistsError` if there is one already."""
+    file_system, path = _resolve(spark, location)
+    try:
+        stream = file_system.create(path, False)
+    except Py4JJavaError as error:
+        if file_system.exists(path):
+            raise FileExistsError(location) from error
+        raise
+    with closing(stream):
+        stream.write(text.encode())
+    _made_here.add(location)
+
+
+def read_file(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    require_input(spark, location)
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def claim_folder(spark: SparkSession, location: str) -> str:
+    """Note that this process is about to make a folder, and return it. Fails if it exists already."""
+    if exists(spark, location):
+        raise FileExistsError(location)
+    _made_here.add(location)
+    return location
+
+
+def remove_if_own(spark: SparkSession, location: str) -> bool:
+    """Remove a file or folder if this process made it, and say whether it did. All else is left alone."""
+    if location not in _made_here:
+        return False
     file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
+    file_system.delete(path, True)
+    _made_here.discard(location)
+    return True
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetlife.session import create_session
+from fleetlife.session import TABLE_BUCKETS, create_session
 from tests.awkward_fleet import write_awkward_fleet
 from tests.support import FINELY_SPLIT, session_settings
 
@@ -13,6 +13,8 @@ from tests.support import FINELY_SPLIT, session_settings
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
+        "spark.driver.memory": "5g",
+        TABLE_BUCKETS.key: "3",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,14 +26,20 @@ def spark() -> SparkSession:
     return session
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

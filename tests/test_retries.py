@@ -3,7 +3,7 @@
 import pytest
 from pyspark import TaskContext
 
-from fleetlife.functions.boosting import BoostSettings
+from fleetlife.operators.boosting import BoostSettings
 from fleetlife.operators.lifetimes import lifetime_summary
 from fleetlife.operators.rolling import latest_features
 from fleetlife.plans.boosted import fit_rul_model
