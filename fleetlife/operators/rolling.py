@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -39,15 +39,15 @@ def latest_features(cycles: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by:
     return last_valid_values(roll_segments(segments, spec, by, only_ends=True), spec.names, by)
 
 
-def window_features(windows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
-    """The features of each unit's last cycle, from a table of just its last `spec.window` rows."""
-    settings = (f"max_by({name}, cycle_no) as {name}" for name in spec.settings)
-    rolled = (
-        f"if(count({sensor}) = {spec.window}, {function}({sensor}), null) as {sensor}_{statistic}"
-        for sensor in spec.sensors
-        for statistic, function in (("mean", "avg"), ("std", "stddev_samp"))
-    )
-    return windows.groupBy("unit").agg(*map(F.expr, ["max(cycle_no) as cycle_no", *settings, *rolled]))
+def window_features(windows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by: Sequence[str] = MACHINE) -> DataFrame:
+    """The features of each machine's last cycle, from a table of just its last `spec.window` rows.
+
+    They equal those of `rolling_features` to the last bit, so a model splits them as it did in training.
+    """
+    in_order = Window.partitionBy(*by).orderBy("cycle_no")
+    is_last = F.lead("cycle_no").over(in_order).isNull()
+    as_segments = {"segment": F.lit(0), "position": F.row_number().over(in_order), "is_context": ~is_last}
+    return roll_segments(windows.select(*by, "cycle_no", *spec.inputs).withColumns(as_segments), spec, by)
 
 
 def segments_for(cycles: DataFrame, spec: FeatureSpec, by: Sequence[str] = MACHINE) -> DataFrame:

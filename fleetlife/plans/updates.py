@@ -6,32 +6,39 @@ from fleetlife.operators import feed as messages
 from fleetlife.operators.labels import label_cycles, with_capped_rul
 from fleetlife.operators.rolling import rolling_features
 from fleetlife.schema import CYCLES, DEFAULT_FEATURES, FAILURE_NOTICES, FEED, RUL_CAP, FeatureSpec
-from fleetlife.session import side_by_side
-from fleetlife.sources.outputs import Output, UpsertTable, latest_write_per
+from fleetlife.session import SEGMENT_CYCLES, side_by_side
 from fleetlife.sources.tables import read_table
-from fleetlife.storage import cached
+from fleetlife.sources.upserts import UpsertRule, UpsertTable, hash_bucket
+from fleetlife.storage import cached, materialize
 
 
 def merge_feed(spark: SparkSession, history: str, feed: str, output: str) -> DataFrame:
-    """Publish and return the merged `history`, beside a `quarantine` of invalid messages.
+    """Keep the upserted tables `<output>/history` and, for invalid messages, `<output>/quarantine`.
 
-    The first run starts from the table at `history`, which is never changed; later runs go on from the
-    output. Merging a feed twice, or in portions in any order, gives the same tables.
+    The first run merges the feed with the table at `history`, which is never changed. Later runs read only
+    the buckets that their messages fall into, and write only the rows that change. Merging a feed twice, or
+    in portions in any order, gives the same tables. Returns the merged history.
     """
-    merged, arrived = Output(spark, output), read_table(spark, feed, FEED)
-    if merged.live_versions():
-        stored, seen = merged.read("history"), arrived.unionByName(merged.read("quarantine").drop("reason"))
-    else:
-        stored, seen = read_table(spark, history, CYCLES), arrived
-    with merged.publish() as version:
-        return version.write_all(
-            history=messages.merge_messages(stored, arrived), quarantine=messages.invalid_messages(seen)
-        )["history"]
+    arrived = read_table(spark, feed, FEED)
+    # A long history is spread over the buckets.
+    bucket = hash_bucket(spark, "unit", f"cycle_no div {SEGMENT_CYCLES.in_session(spark)}")
+    merged = UpsertTable(spark, f"{output}/history", UpsertRule(["unit", "cycle_no"], "msg_id", bucket=bucket))
+    quarantine = UpsertTable(spark, f"{output}/quarantine", UpsertRule(["msg_id"]))
+
+    def merge() -> None:
+        if merged.exists():
+            winners = materialize(messages.newest_per_cycle(messages.valid_messages(arrived)))
+            merged.upsert(messages.further_changes(merged.read(only=winners.select("unit", "cycle_no")), winners))
+        else:
+            merged.replace(messages.merge_messages(read_table(spark, history, CYCLES), arrived))
+
+    side_by_side(spark, merge, lambda: quarantine.upsert(messages.invalid_messages(arrived)))
+    return merged.read()
 
 
 def feature_table(spark: SparkSession, location: str) -> UpsertTable:
     """The table that `refresh_features` maintains."""
-    return UpsertTable(spark, location, latest_write_per(["unit", "cycle_no"]))
+    return UpsertTable(spark, location, UpsertRule(["unit", "cycle_no"]))
 
 
 def refresh_features(
@@ -55,7 +62,7 @@ def refresh_features(
 
 def failure_table(spark: SparkSession, location: str) -> UpsertTable:
     """The table that `label_failures` maintains."""
-    return UpsertTable(spark, location, latest_write_per(["unit"]))
+    return UpsertTable(spark, location, UpsertRule(["unit"]))
 
 
 def label_failures(

@@ -3,6 +3,7 @@
 from fleetlife.queries.shared_sql import (
     at_last_cycle,
     boosted,
+    capped,
     cleaned,
     distinct,
     each,
@@ -42,6 +43,39 @@ SELECT * EXCLUDE (change_kind, msg_id)
 FROM {labelled(f"({MERGED_HISTORY})")} SEMI JOIN failure_notices USING (unit)
 """
 
+_RECEIVED_DAY = "make_timestamp(epoch_us(received_at))::DATE"
+
+# Each day's view of a machine is rolled and scored as a unit of its own.
+DAILY_ESTIMATES = f"""
+WITH messages AS MATERIALIZED (SELECT *, {_RECEIVED_DAY} AS received_day FROM {_VALID}),
+views AS MATERIALIZED (
+    SELECT unit AS machine, received_day AS as_of_day, min(msg_id) AS view_id FROM messages GROUP BY ALL),
+known AS MATERIALIZED (
+    SELECT view_id AS unit, cycle_no, {each("{0}", READINGS)}
+    FROM (FROM messages UNION ALL BY NAME FROM {distinct("test_cycles")}) offered
+    JOIN views ON machine = offered.unit AND coalesce(received_day <= as_of_day, true)
+    QUALIFY row_number() OVER (PARTITION BY view_id, cycle_no ORDER BY msg_id DESC NULLS LAST) = 1),
+lifetimes AS (
+    SELECT unit AS machine, max(cycle_no) AS lifetime
+    FROM ({MERGED_HISTORY}) SEMI JOIN failure_notices USING (unit) GROUP BY ALL)
+SELECT machine AS unit, as_of_day, cycle_no, n_missing = 0 AS is_complete, prediction,
+       {capped("lifetime - cycle_no")} AS rul
+FROM {boosted(at_last_cycle(rolled("known")))} scored
+JOIN views ON view_id = scored.unit LEFT JOIN lifetimes USING (machine)
+"""
+
+LOAD_ACCOUNTS = f"""
+WITH fates AS (
+    SELECT DISTINCT msg_id, unit, {_RECEIVED_DAY} AS load_day,
+           coalesce(unit IS NOT NULL AND cycle_no >= 1, false) AS is_valid,
+           msg_id IN (SELECT msg_id FROM ({WINNING_MESSAGES})) AS is_kept
+    FROM cycle_feed)
+SELECT load_day, count(*) AS n_messages, count(*) FILTER (NOT is_valid) AS n_invalid,
+       count(*) FILTER (is_kept) AS n_kept, count(*) FILTER (is_valid AND NOT is_kept) AS n_removed,
+       count(DISTINCT unit) FILTER (is_kept) AS n_units
+FROM fates GROUP BY load_day
+"""
+
 LIVE_READINGS = f"SELECT * FROM {last_known(_VALID, READINGS, 'cycle_no, msg_id')}"
 
 LIVE_FEATURES = f"SELECT * FROM {at_last_cycle(rolled(f'({WINNING_MESSAGES})'))}"

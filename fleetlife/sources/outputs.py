@@ -2,31 +2,34 @@
 
 Each run writes `<location>/<table>/version=<n>` and then leaves a marker in `<location>/_versions`.
 Readers follow the markers, so a stopped run changes nothing and a rerun replaces all tables at once.
-Nothing that was written is ever changed or removed here, so readers are never disturbed.
-One job writes to a location at a time.
+A version adds to those before it, replaces them all, or folds some of them into one.
+One job writes to a location at a time, and one compaction may run beside it.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetlife.errors import InputError
+from fleetlife.errors import InputError, UsageError
 from fleetlife.session import side_by_side
-from fleetlife.storage import create_marker, exists, list_names, require_input
+from fleetlife.storage import claim_folder, create_file, exists, list_names, remove_if_own, require_input
+
+_NUMBERED_NAME = re.compile(r"version=([0-9]+)|([0-9]{9})\..+")
 
 
 @dataclass(frozen=True)
 class Version:
-    """The tables that one run writes."""
+    """The tables that one run writes. They stand for all writes numbered from `first` to `last`."""
 
     spark: SparkSession
     location: str
     number: int
+    first: int
+    last: int
 
     def path(self, table: str) -> str:
         """The Parquet folder of one table."""
@@ -41,9 +44,9 @@ class Version:
         require_input(self.spark, self.path(table))
         return self.spark.read.parquet(self.path(table))
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as stored, so that later steps don't compute it again."""
-        rows.write.parquet(self.path(table))
+        rows.write.partitionBy(*partition_by).parquet(claim_folder(self.spark, self.path(table)))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -59,120 +62,104 @@ class Output:
     spark: SparkSession
     location: str
 
-    def _markers(self) -> Iterator[tuple[int, str]]:
-        """Version numbers and their states, newest first."""
-        names = list_names(self.spark, f"{self.location}/_versions")
-        parts = (name.partition(".") for name in names)
-        return ((int(number), state) for number, _, state in parts if number.isdigit())
-
-    def _mark(self, number: int, state: str) -> None:
-        create_marker(self.spark, f"{self.location}/_versions/{number:09d}.{state}")
-
     @contextmanager
     def publish(self, *, replaces: bool = True) -> Iterator[Version]:
         """Open a version that becomes visible when the block ends without an error.
 
         With `replaces=False` it adds to the versions before it, for `read_all` to combine.
         """
-        number = next((number for number, _ in self._markers()), 0) + 1
-        self._mark(number, "started")
-        yield Version(self.spark, self.location, number)
-        self._mark(number, "replaces" if replaces else "adds")
+        number, state = self._claim_number(), "replaces" if replaces else "adds"
+        yield self._version(number, state)
+        self._mark(number, state)
+
+    @contextmanager
+    def fold(self, versions: Sequence[Version]) -> Iterator[Version]:
+        """Open a version that takes the place of consecutive live ones, and of none published meanwhile."""
+        number, state = self._claim_number(), f"folds-{versions[0].first}-{versions[-1].last}"
+        self._mark(number, "folding")
+        yield self._version(number, state)
+        self._mark(number, state)
 
     def live_versions(self) -> list[Version]:
-        """The finished versions that no later one replaces, oldest first. Others are never read again."""
-        live = []
-        for number, state in self._markers():
-            if state != "started":
-                live.append(Version(self.spark, self.location, number))
-            if state == "replaces":
-                break
-        return live[::-1]
-
-    def obsolete_paths(self) -> list[str]:
-        """The folders and markers of replaced and abandoned versions, for a retention job to remove."""
-        oldest = self._required_versions()[0].number
-        folders = (f"{self.location}/{name}" for name in list_names(self.spark, self.location))
-        paths = (f"{folder}/{name}" for folder in folders for name in list_names(self.spark, folder))
-        numbered = ((path, re.search(r"/(?:version=|_versions/)([0-9]+)[.a-z]*$", path)) for path in paths)
-        return [path for path, found in numbered if found and int(found[1]) < oldest]
-
-    def _required_versions(self) -> list[Version]:
+        """The finished versions that no other takes the place of, from the oldest writes to the newest."""
+        return _live(self._finished(self._markers()))
+
+    def required_versions(self) -> list[Version]:
+        """The live versions. Fails if there are none."""
         if versions := self.live_versions():
             return versions
         raise InputError(f"no finished output at {self.location}")
 
     def latest(self) -> Version:
         """The latest finished run."""
-        return self._required_versions()[-1]
+        return self.required_versions()[-1]
 
     def read(self, table: str) -> DataFrame:
         """A table of the latest finished run."""
         return self.latest().read(table)
 
-    def read_all(self, table: str, versions: Sequence[Version] = ()) -> DataFrame:
-        """A table's rows from the given or else all live versions, with their number in `version`."""
-        paths = [version.path(table) for version in versions or self._required_versions()]
+    def read_all(self, table: str) -> DataFrame:
+        """A table's rows from all live versions, with their number in `version`."""
+        paths = [version.path(table) for version in self.required_versions()]
         return self.spark.read.option("basePath", f"{self.location}/{table}").parquet(*paths)
 
+    def tables(self) -> list[str]:
+        """The names of the tables that any version has."""
+        names = sorted(list_names(self.spark, self.location))
+        return [name for name in names if exists(self.spark, f"{self.location}/{name}/version=*")]
+
+    def obsolete_paths(self, retain: int = 1) -> list[str]:
+        """The folders, then the markers, that are not needed to read the output as of its last `retain` versions.
+
+        An unfinished write counts as abandoned once a later one has finished, and likewise a compaction.
+        """
+        if retain < 1:
+            raise UsageError("at least one version must be retained")
+        markers = self._markers()
+        finished = self._finished(markers)
+        needed = {version.number for back in range(retain) for version in _live(finished[back:])}
+        folding = {number for number, state in markers if state == "folding"}
+        latest_of_kind = {version.number in folding: version.number for version in reversed(finished)}
+        obsolete = {number for number, _ in markers if number <= latest_of_kind.get(number in folding, 0)} - needed
+        folders = [f"{self.location}/{name}" for name in (*self.tables(), "_versions")] if obsolete else []
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in list_names(self.spark, folder)
+            if (found := _NUMBERED_NAME.fullmatch(name)) and int(found[1] or found[2]) in obsolete
+        ]
+
+    def discard_obsolete(self, retain: int = 1) -> list[str]:
+        """Remove the obsolete paths that this process wrote itself. Returns the others, which stay."""
+        return [path for path in self.obsolete_paths(retain) if not remove_if_own(self.spark, path)]
+
+    def _markers(self) -> list[tuple[int, str]]:
+        """Version numbers and their states, newest first."""
+        parts = (name.partition(".") for name in list_names(self.spark, f"{self.location}/_versions"))
+        return [(int(number), state) for number, _, state in parts if number.isdigit()]
 
-def latest_write_per(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """The rule that a write replaces all rows of each key that it holds."""
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        latest = rows.groupBy(*keys).agg(F.max("version").alias("version"))
-        return rows.join(latest, [*keys, "version"], "left_semi")
-
-    return resolve
-
-
-class UpsertTable:
-    """A table that is changed by appending, so a change costs its own size and not the table's.
-
-    `resolve` picks the current rows from all rows written, which carry a `version` column. Writing the
-    same change twice must not alter its result; that makes retries and replayed stream batches safe.
-    After `compact_after` changes the current rows are written anew as a single version.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        resolve: Callable[[DataFrame], DataFrame],
-        compact_after: int | None = 20,
-    ) -> None:
-        self._output = Output(spark, location)
-        self._resolve = resolve
-        self._compact_after = compact_after
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._output.live_versions())
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, those that match one of its rows in all of its columns."""
-        versions = self._output.live_versions()
-        rows = self._output.read_all("rows", versions)
-        columns = [name for name in rows.columns if name != "version"]
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        if len(versions) > 1:
-            rows = self._resolve(rows)
-        return rows.select(*columns)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows, which must not conflict with each other, the whole table. Returns them."""
-        with self._output.publish() as version:
-            return version.write("rows", rows)
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add the rows, which must not conflict with each other, to the table. Returns them."""
-        with self._output.publish(replaces=False) as version:
-            written = version.write("rows", rows)
-        if self._compact_after and len(self._output.live_versions()) > self._compact_after:
-            self.compact()
-        return written
-
-    def compact(self) -> None:
-        """Write the current rows as one version, after which reading is a plain scan again."""
-        self.replace(self.read())
+    def _mark(self, number: int, state: str) -> None:
+        create_file(self.spark, f"{self.location}/_versions/{number:09d}.{state}")
+
+    def _claim_number(self) -> int:
+        number = max((number for number, _ in self._markers()), default=0) + 1
+        try:
+            self._mark(number, "started")
+        except FileExistsError:
+            return self._claim_number()
+        return number
+
+    def _finished(self, markers: Sequence[tuple[int, str]]) -> list[Version]:
+        return [self._version(number, state) for number, state in markers if state not in ("started", "folding")]
+
+    def _version(self, number: int, state: str) -> Version:
+        first, last = {"adds": (number, number), "replaces": (0, number)}.get(state) or map(int, state.split("-")[1:])
+        return Version(self.spark, self.location, number, first, last)
+
+
+def _live(finished: Sequence[Version]) -> list[Version]:
+    live: list[Version] = []
+    for version in sorted(finished, key=lambda version: (-version.last, version.first, -version.number)):
+        if not live or version.last < live[-1].first:
+            live.append(version)
+    return live[::-1]

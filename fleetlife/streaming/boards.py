@@ -5,15 +5,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from fleetlife.functions.expressions import bias, mae, name_at, rmse, utc_date
-from fleetlife.operators.columns import select_readings, stack_columns
+from fleetlife.functions.expressions import name_at, prediction_error, utc_date
+from fleetlife.operators.columns import missing_as_null, select_readings, stack_columns
 from fleetlife.operators.evaluation import cap_pairs
 from fleetlife.operators.feed import valid_messages
-from fleetlife.operators.forecasts import current_estimates, evaluation_points
+from fleetlife.operators.forecasts import evaluation_points
 from fleetlife.operators.histories import distinct_cycles, last_cycles, last_valid_values
+from fleetlife.operators.ordering import newest
 from fleetlife.operators.scaling import feature_scales
+from fleetlife.operators.segments import join_across_machines
 from fleetlife.schema import KEPT_SENSORS, READINGS
+from fleetlife.sources.upserts import hash_bucket
 from fleetlife.storage import materialize
 from fleetlife.streaming.job import StreamJob
 
@@ -43,22 +47,14 @@ class DailyDrift(StreamJob):
     """Keeps each sensor's mean per UTC day of sending, and its `drift` from the training fleet's mean in
     training deviations. A late message revises its own day.
 
-    To count a message once however late its copy comes, the state store holds every `msg_id`. If files
-    arrive in the order of `received_at` to within some time such as '2 days', name it as `disorder`: ids are
-    then forgotten after that time. How long a message took to be received still does not matter.
+    To count a message once however late its copy comes, its id is kept in a table by day of receipt, of
+    which a batch opens only its own days. The stream itself holds no state.
     """
 
-    def __init__(
-        self,
-        feed: DataFrame,
-        failed: DataFrame,
-        output: str,
-        sensors: Sequence[str] = KEPT_SENSORS,
-        disorder: str | None = None,
-    ) -> None:
+    def __init__(self, feed: DataFrame, failed: DataFrame, output: str, sensors: Sequence[str] = KEPT_SENSORS) -> None:
         super().__init__(feed.sparkSession, output)
-        self._feed = feed.withWatermark("received_at", disorder) if disorder else feed
-        self._failed, self._sensors = failed, sensors
+        self._feed, self._failed, self._sensors = feed, failed, sensors
+        self._seen = self._keyed_table("seen", ["msg_id"], bucket="unix_date(received_day)")
         self._days = self._keyed_table("drift", ["sent_day", "sensor"])
 
     @cached_property
@@ -67,30 +63,44 @@ class DailyDrift(StreamJob):
         return materialize(feature_scales(cycles, self._sensors).withColumnRenamed("feature", "sensor"))
 
     def changes(self) -> DataFrame:
-        dated = valid_messages(self._feed).withColumn("sent_day", utc_date("sent_at"))
-        messages = dated.where("sent_day is not null").select("msg_id", "received_at", "sent_day", *self._sensors)
-        return (
-            stack_columns(messages.dropDuplicates(["msg_id", "received_at"]), self._sensors, keep=["sent_day"])
-            .where("value is not null")
-            .groupBy("sent_day", "column_no")
-            .agg(F.count("value").alias("n_values"), F.avg("value").alias("mean_value"))
-            .withColumn("sensor", name_at(self._sensors, "column_no"))
-        )
+        days = {"sent_day": utc_date("sent_at"), "received_day": utc_date("received_at")}
+        dated = valid_messages(self._feed).withColumns(days).where("sent_day is not null")
+        return dated.select("msg_id", *days, *self._sensors)
 
     def apply(self, batch: DataFrame) -> None:
-        drift = "try_divide(mean_value - mean, scale) as drift"
-        compared = batch.join(F.broadcast(self._scale_per_sensor), "sensor")
-        self._days.upsert(compared.selectExpr("sent_day", "sensor", "n_values", "mean_value", drift))
+        """The ids are stored last. A day that was stored before a stop carries this `step`, and is left alone."""
+        step = self._seen.last_write()
+        fresh = materialize(batch.dropDuplicates(["msg_id"]))
+        if step:
+            fresh = materialize(fresh.join(self._seen.read(only=_ids(fresh)), "msg_id", "left_anti"))
+        values = stack_columns(fresh, self._sensors, keep=["sent_day"]).where("value is not null")
+        sums = values.groupBy("sent_day", name_at(self._sensors, "column_no").alias("sensor")).agg(
+            F.count("*").alias("n_values"), F.sum("value").alias("total")
+        )
+        if self._days.exists():
+            before = self._days.read().select("sent_day", "sensor", F.struct("n_values", "total", "step").alias("old"))
+            due = sums.join(before, ["sent_day", "sensor"], "left").where(f"old.step is distinct from {step}")
+            sums = due.selectExpr(
+                "sent_day", "sensor", "n_values + nvl(old.n_values, 0) n_values", "total + nvl(old.total, 0) total"
+            )
+        drift = ("total / n_values as mean_value", "try_divide(mean_value - mean, scale) as drift")
+        compared = sums.join(F.broadcast(self._scale_per_sensor), "sensor")
+        self._days.upsert(compared.selectExpr(*sums.columns, *drift, f"{step}L as step"))
+        self._seen.upsert(_ids(fresh))
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        return self._days.read().drop("total", "step")
+
+
+def _ids(messages: DataFrame) -> DataFrame:
+    return messages.select("msg_id", "received_day")
 
 
 class FailureLifetimes(StreamJob):
     """Keeps the lifetime of every machine with a failure notice, revised when late cycles arrive.
 
     Notices and telemetry meet in one aggregation instead of a stream-stream join, so state is one row
-    per machine and notice, not one per message.
+    per machine, not one per message.
     """
 
     def __init__(self, notices: DataFrame, feed: DataFrame, history: DataFrame, output: str) -> None:
@@ -103,14 +113,14 @@ class FailureLifetimes(StreamJob):
         return materialize(last_cycles(self._history, "stored_age"))
 
     def changes(self) -> DataFrame:
-        notices = self._notices.where("unit is not null").dropDuplicates(["notice_id"])
+        notices = self._notices.where("unit is not null")
         cycles = valid_messages(self._feed).select("unit", "cycle_no")
         return (
             notices.unionByName(cycles, allowMissingColumns=True)
             .groupBy("unit")
             .agg(
                 F.min("reported_at").alias("first_reported_at"),
-                F.count("notice_id").alias("n_notices"),
+                F.size(F.collect_set("notice_id")).cast("long").alias("n_notices"),
                 F.max("cycle_no").alias("fed_age"),
             )
             .where("n_notices > 0")
@@ -128,29 +138,40 @@ class FailureLifetimes(StreamJob):
 class RunMetrics(StreamJob):
     """Keeps each estimator's accuracy while its estimates, and renewals of them, arrive.
 
-    Only estimates for a machine's last cycle reach the state: one row per run and machine.
+    The evaluation points and the current pairs are stored in buckets by machine, with error sums per
+    bucket and run. A batch opens only the buckets of its own machines, and renews their sums.
     """
 
     def __init__(self, log: DataFrame, runs: DataFrame, in_service: DataFrame, truth: DataFrame, output: str) -> None:
         super().__init__(log.sparkSession, output)
-        self._log, self._caps = log, runs.select("run_id", "rul_cap")
-        self._points = evaluation_points(in_service, truth)
-        self._pairs = self._keyed_table("pairs", ["run_id", "unit"])
+        self._log, self._caps, self._in_service, self._truth = log, runs.select("run_id", "rul_cap"), in_service, truth
+        bucket = hash_bucket(self.spark, "unit")
+        self._points = self._keyed_table("points", ["unit"], bucket=bucket)
+        self._pairs = self._keyed_table("pairs", ["run_id", "unit"], newest_by="forecast_id", bucket=bucket)
+        self._sums = self._keyed_table("sums", ["run_id", "part"])
         self._metrics = self._keyed_table("metrics", ["run_id"])
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        if not self._points.exists():
+            self._points.replace(evaluation_points(self._in_service, self._truth))
+        return super().start(every)
+
     def changes(self) -> DataFrame:
-        return current_estimates(self._log.join(materialize(self._points), ["unit", "cycle_no"]))
+        return missing_as_null(self._log, ["prediction"])
 
     def apply(self, batch: DataFrame) -> None:
-        self._pairs.upsert(batch)
-        usable = self._pairs.read().where("prediction is not null").join(self._caps, "run_id")
-        metrics = (
-            cap_pairs(usable, F.col("rul_cap"))
-            .groupBy("run_id")
-            .agg(F.count("*").alias("n_scored"), rmse().alias("rmse"), mae().alias("mae"), bias().alias("bias"))
-        )
+        estimates = newest(batch, ["run_id", "unit", "cycle_no"], "forecast_id")
+        changed = self._pairs.upsert(estimates.join(self._points.read(near=batch), ["unit", "cycle_no"]))
+        with_caps = join_across_machines(self._pairs.read(near=changed), self._caps, ["run_id"])
+        pairs, error = cap_pairs(with_caps, F.col("rul_cap")), prediction_error()
+        sums = {"n": F.count(error), "signed": F.sum(error), "absolute": F.sum(F.abs(error)), "square": F.sum(error**2)}
+        parts = pairs.groupBy("run_id", F.expr(self._pairs.rule().bucket).alias("part"))
+        self._sums.upsert(parts.agg(*(total.alias(name) for name, total in sums.items())))
+
+        totals = self._sums.read().groupBy("run_id").agg(*(F.sum(name).alias(name) for name in sums))
+        metrics = "n as n_scored", "sqrt(square / n) as rmse", "absolute / n as mae", "signed / n as bias"
         # A renewal can take away a run's only usable pair, so its row must be able to disappear.
-        self._metrics.replace(metrics)
+        self._metrics.replace(totals.where("n > 0").selectExpr("run_id", *metrics))
 
     def result(self) -> DataFrame:
         return self._metrics.read()

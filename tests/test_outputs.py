@@ -3,10 +3,10 @@ from pyspark.errors import PySparkException
 
 from fleetlife.errors import InputError
 from fleetlife.schema import CYCLES, TRUTH
-from fleetlife.sources.outputs import Output, UpsertTable, latest_write_per
+from fleetlife.sources.outputs import Output
 from fleetlife.sources.tables import read_stream, read_table
 from fleetlife.storage import scratch_folder
-from tests.support import frame, session_settings, tuples, write_files, write_rows
+from tests.support import session_settings, write_files, write_rows
 
 
 def test_a_stopped_run_is_invisible_and_a_rerun_replaces_all_tables(spark, tmp_path):
@@ -30,18 +30,6 @@ def test_a_stopped_run_is_invisible_and_a_rerun_replaces_all_tables(spark, tmp_p
     assert not any("3" in path for path in obsolete)
 
 
-def test_upserts_replace_their_keys_before_and_after_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), latest_write_per(["unit"]), compact_after=2)
-    table.upsert(frame(spark, TRUTH, [(1, 10), (1, 11), (2, 20)]))
-    table.upsert(frame(spark, TRUTH, [(1, 12)]))
-    assert tuples(table.read()) == [(1, 12), (2, 20)]
-    assert tuples(table.read(only=frame(spark, "unit long", [(1,)]))) == [(1, 12)]
-    table.upsert(frame(spark, TRUTH, [(3, 30)]))
-    assert len(Output(spark, str(tmp_path)).live_versions()) == 1
-    table.upsert(frame(spark, TRUTH, []))
-    assert tuples(table.read()) == [(1, 12), (2, 20), (3, 30)]
-
-
 @pytest.mark.parametrize("read", [read_table, read_stream])
 def test_a_missing_table_or_column_is_named(spark, tmp_path, read):
     with pytest.raises(InputError, match="not found: .*absent"):

@@ -1,5 +1,6 @@
 """Streams get their input in random order and several batches, and are stopped and restarted on the way."""
 
+import re
 from datetime import UTC, datetime, timedelta
 from random import Random
 from threading import Event
@@ -7,21 +8,24 @@ from threading import Event
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetlife.functions.boosting import BoostSettings
-from fleetlife.operators.boosting import fit_boosted_trees
+from fleetlife.operators.boosting import BoostSettings, fit_boosted_trees
 from fleetlife.operators.feed import merge_messages
 from fleetlife.operators.histories import last_rows
 from fleetlife.operators.rolling import rolling_features
-from fleetlife.operators.scoring import cycle_estimates
+from fleetlife.operators.scoring import cycle_estimates, with_prediction
+from fleetlife.plans.boosted import fit_rul_model
 from fleetlife.queries import features_sql, feed_sql, forecasts_sql
 from fleetlife.queries.catalog import TABLES, Catalog
+from fleetlife.schema import DEFAULT_FEATURES
+from fleetlife.session import TABLE_BUCKETS
 from fleetlife.sources.models import RulModel
+from fleetlife.sources.upserts import UpsertTable
 from fleetlife.streaming import retraining
 from fleetlife.streaming.boards import DailyDrift, FailureLifetimes, LastReadings, RunMetrics
 from fleetlife.streaming.ingest import CycleIngest
 from fleetlife.streaming.retraining import RetrainAndRescore
-from fleetlife.streaming.windows import LiveEstimates, LiveFeatures
-from tests.support import assert_same_rows, read_rows, run_sql, tuples, write_rows
+from fleetlife.streaming.windows import LatestWindows, LiveEstimates, LiveFeatures
+from tests.support import assert_same_rows, read_rows, run_sql, session_settings, tuples, write_rows
 
 MOMENT = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -130,20 +134,64 @@ def test_ingest_takes_only_new_files_and_quarantines_each_message_once(spark, tm
     assert tuples(job.quarantine.read(), "msg_id", "reason") == [(2, "no_unit"), (3, "cycle_below_one")]
 
 
-def test_with_bounded_disorder_drift_forgets_ids_but_still_revises_old_days(spark, awkward_tables, tmp_path):
-    inbox, failed = Inbox(spark, tmp_path), Catalog(spark, awkward_tables)["train_cycles"]
+def test_drift_counts_late_copies_once_without_stream_state(spark, awkward_tables, tmp_path, monkeypatch):
+    inbox, tables, output = Inbox(spark, tmp_path), Catalog(spark, awkward_tables), str(tmp_path / "output")
 
     def message(day):
         keys = {"msg_id": day, "unit": 1, "cycle_no": 1}
         return {**keys, "sent_at": MOMENT, "received_at": MOMENT + timedelta(days=day), "s2": day}
 
-    for days in ([0, 0, 10], [10, 20]):
-        inbox.deliver("cycle_feed", list(map(message, days)))
-        job = DailyDrift(inbox.stream("cycle_feed"), failed, str(tmp_path / "output"), disorder="2 days")
-        query = job.start()
-        query.awaitTermination()
+    def stop_before_the_ids(table, rows):
+        assert not table.output.location.endswith("seen"), "stopped on purpose"
+        return upsert(table, rows)
+
+    inbox.deliver("cycle_feed", list(map(message, [0, 0, 10])))
+    daily_drift(inbox, tables, output).catch_up()
+    inbox.deliver("cycle_feed", list(map(message, [0, 20])))
+    upsert = UpsertTable.upsert
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(UpsertTable, "upsert", stop_before_the_ids)
+        daily_drift(inbox, tables, output).catch_up()
+    job = daily_drift(inbox, tables, output)
+    query = job.start()
+    query.awaitTermination()
     assert tuples(job.result(), "sent_day", "n_values", "mean_value") == [(MOMENT.date(), 3, 10)]
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    assert query.lastProgress.stateOperators == []
+
+
+@pytest.mark.parametrize("make_job", [live_features, live_estimates, run_metrics], ids=lambda job: job.__name__)
+def test_a_batch_from_one_machine_opens_one_bucket(spark, sample_tables, tmp_path, monkeypatch, make_job):
+    inbox, tables, output = Inbox(spark, tmp_path), Catalog(spark, sample_tables), tmp_path / "output"
+    feed, log = (read_rows(sample_tables, table) for table in ("cycle_feed", "forecast_log"))
+    inbox.deliver("cycle_feed", feed)
+    inbox.deliver("forecast_log", log)
+    with session_settings(spark, {TABLE_BUCKETS.key: "10"}):
+        make_job(inbox, tables, str(output)).catch_up()
+    assert len({folder.name for folder in output.glob("*/rows/*/bucket=*")}) == 10
+
+    opened, scan = set(), UpsertTable._scan
+
+    def watched_scan(*arguments):
+        rows = scan(*arguments)
+        opened.update(re.findall("bucket=[0-9]+", " ".join(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "_scan", watched_scan)
+    inbox.deliver("cycle_feed", [row for row in feed if row["unit"] == 7])
+    inbox.deliver("forecast_log", [row for row in log if row["unit"] == 7])
+    result = make_job(inbox, tables, str(output)).catch_up()
+    assert len(opened) == 1
+    assert_same_rows(result, run_sql(sample_tables, FINAL_RESULTS[make_job]))
+
+
+def test_live_features_equal_those_of_training_to_the_last_bit(spark, sample_tables, tmp_path):
+    tables = Catalog(spark, sample_tables)
+    windows = LatestWindows(spark, str(tmp_path), DEFAULT_FEATURES)
+    windows.start_from(tables["test_cycles"])
+    live = windows.features()
+    batch = last_rows(rolling_features(tables["test_cycles"])).select(*live.columns)
+    model = fit_rul_model(tables["train_cycles"], settings=BoostSettings(n_trees=5))
+    assert tuples(with_prediction(live, model.trees)) == tuples(with_prediction(batch, model.trees))
 
 
 def test_an_unusable_renewal_takes_a_run_off_the_metrics(spark, awkward_tables, tmp_path):

@@ -1,19 +1,26 @@
+from datetime import date
+
 from fleetlife.plans import updates
+from fleetlife.plans.backtest import run_backtest
 from fleetlife.queries import feed_sql
+from fleetlife.queries.catalog import Catalog
 from fleetlife.queries.shared_sql import rolled
-from fleetlife.schema import FAILURE_NOTICES, FEED
+from fleetlife.schema import DEFAULT_FEATURES, FAILURE_NOTICES, FEED
 from fleetlife.sources.outputs import Output
+from fleetlife.sources.upserts import UpsertTable
 from tests.support import assert_same_rows, read_rows, run_sql, tuples, write_rows
 
+MID_MARCH = date(2025, 3, 16)
+
 
 def test_merging_in_overlapping_portions_newest_first_equals_merging_once(spark, awkward_tables, tmp_path):
     messages = sorted(read_rows(awkward_tables, "cycle_feed"), key=lambda message: -message["msg_id"])
-    output = Output(spark, str(tmp_path / "output"))
+    output = str(tmp_path / "output")
     for number, portion in enumerate([messages[:150], messages[100:], messages[100:]]):
         feed = write_rows(tmp_path / f"{number}.parquet", FEED, portion)
-        updates.merge_feed(spark, f"{awkward_tables}/test_cycles.parquet", feed, output.location)
-    assert_same_rows(output.read("history"), run_sql(awkward_tables, feed_sql.MERGED_HISTORY))
-    assert tuples(output.read("quarantine"), "unit", "cycle_no", "reason") == [
+        merged = updates.merge_feed(spark, f"{awkward_tables}/test_cycles.parquet", feed, output)
+    assert_same_rows(merged, run_sql(awkward_tables, feed_sql.MERGED_HISTORY))
+    assert tuples(UpsertTable(spark, f"{output}/quarantine").read(), "unit", "cycle_no", "reason") == [
         (None, None, "no_unit"),
         (None, 4, "no_unit"),
         (3, None, "no_cycle"),
@@ -22,6 +29,32 @@ def test_merging_in_overlapping_portions_newest_first_equals_merging_once(spark,
     ]
 
 
+def test_a_small_second_merge_writes_only_what_it_changes(spark, tiny_tables, tmp_path):
+    history, output = f"{tiny_tables}/test_cycles.parquet", tmp_path / "output"
+    n_rows = updates.merge_feed(spark, history, f"{tiny_tables}/cycle_feed.parquet", str(output)).count()
+    before = {file: file.stat().st_mtime_ns for file in (output / "history").rglob("*.parquet")}
+    feed = write_rows(tmp_path / "late.parquet", FEED, [(2**62, 7, 10**9), *read_rows(tiny_tables, "cycle_feed")[:9]])
+    assert updates.merge_feed(spark, history, feed, str(output)).count() == n_rows + 1
+    assert {file: file.stat().st_mtime_ns for file in before} == before
+    added = set((output / "history").rglob("*.parquet")) - set(before)
+    assert tuples(spark.read.parquet(*map(str, added)), "msg_id", "change_kind") == [(2**62, "inserted")]
+
+
+def test_later_messages_never_change_a_backtested_estimate(spark, tiny_tables, tmp_path):
+    tables, output = Catalog(spark, tiny_tables), Output(spark, str(tmp_path / "output"))
+    early = [message for message in read_rows(tiny_tables, "cycle_feed") if message["received_at"].date() <= MID_MARCH]
+
+    def estimates(feed):
+        inputs = (tables.path("test_cycles"), feed, tables.path("failure_notices"))
+        return run_backtest(spark, tables.boosted_model(), *inputs, output.location)
+
+    then, now = estimates(write_rows(tmp_path / "early.parquet", FEED, early)), estimates(tables.path("cycle_feed"))
+    assert tuples(then.drop("rul")) == tuples(now.where(now.as_of_day <= MID_MARCH).drop("rul")) != []
+    assert output.read("estimates").columns == [*now.columns, *DEFAULT_FEATURES.names]
+    overall, *days = tuples(output.read("metrics"), "as_of_day", "n_scored")
+    assert overall == (None, now.dropna().count()) and sum(n for _, n in days) == overall[1]
+
+
 def test_refreshed_features_equal_those_of_the_merged_history(spark, awkward_tables, tmp_path):
     history, feed = f"{awkward_tables}/test_cycles.parquet", f"{awkward_tables}/cycle_feed.parquet"
     early = write_rows(tmp_path / "early.parquet", FEED, read_rows(awkward_tables, "cycle_feed")[:80])
