@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetlife.functions.expressions import absolute_error, capped, mae, prediction_error, r2, rmse
 from fleetlife.operators.columns import complete_rows, with_summary
 from fleetlife.operators.ordering import number_rows
+from fleetlife.operators.segments import join_across_machines
 
 _PAIR = ("rul", "prediction")
 
@@ -71,7 +72,7 @@ def parity_series(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     series = numbered.select(
         *by, "unit", F.expr("place - 1 as position_no"), *_PAIR, absolute_error().alias("abs_error")
     )
-    return series.join(ends, list(by)) if by else with_summary(series, ends)
+    return join_across_machines(series, ends, by) if by else with_summary(series, ends)
 
 
 def best_and_worst(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from fleetlife.operators.columns import complete_rows, missing_as_null, with_sum
 from fleetlife.operators.evaluation import Goals, accuracy, against_goals, against_prior, cap_pairs
 from fleetlife.operators.histories import last_cycles
 from fleetlife.operators.labels import label_service_cycles
+from fleetlife.operators.segments import join_across_machines, join_per_machine
 from fleetlife.schema import RUL_CAP
 
 
@@ -23,10 +24,14 @@ def evaluation_points(in_service: DataFrame, truth: DataFrame) -> DataFrame:
     return last_cycles(in_service, "cycle_no").join(truth.where("rul is not null"), "unit")
 
 
-def pair_with_truth(estimates: DataFrame, points: DataFrame, runs: DataFrame) -> DataFrame:
-    """The usable estimates at the evaluation points, with both sides limited to their run's `rul_cap`."""
-    pairs = complete_rows(estimates, ["prediction"]).join(points, ["unit", "cycle_no"])
-    with_caps = pairs.join(runs.select("run_id", "rul_cap"), "run_id")
+def pair_with_truth(log: DataFrame, points: DataFrame, runs: DataFrame) -> DataFrame:
+    """The usable current estimates at the evaluation points, with both sides limited to their run's `rul_cap`.
+
+    Estimates for other cycles, which are most of a log, are dropped before it is aggregated.
+    """
+    per_machine = join_per_machine(log, points.withColumnRenamed("cycle_no", "last_cycle"))
+    pairs = complete_rows(current_estimates(per_machine.where("cycle_no = last_cycle")), ["prediction"])
+    with_caps = join_across_machines(pairs, runs.select("run_id", "rul_cap"), ["run_id"])
     return cap_pairs(with_caps, F.col("rul_cap")).select("run_id", "unit", "rul", "prediction", "rul_cap")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.operators.histories import last_cycles
 from fleetlife.operators.ordering import running_totals
+from fleetlife.operators.segments import join_across_machines
 
 
 def _machines_by_age(failed: DataFrame, in_service: DataFrame) -> DataFrame:
@@ -61,8 +62,5 @@ def estimate_from_age(failed: DataFrame, in_service: DataFrame) -> DataFrame:
         "total_lived - running_lived + lived as peers_lived",
     )
     life_left = "double(peers_lived - cast(age as decimal(19, 0)) * n_peers)"
-    return (
-        last_cycles(in_service, "age")
-        .join(peers, "age")
-        .selectExpr("unit", "age", "n_peers", f"try_divide({life_left}, n_peers) as prediction")
-    )
+    machines = join_across_machines(last_cycles(in_service, "age"), peers, ["age"])
+    return machines.selectExpr("unit", "age", "n_peers", f"try_divide({life_left}, n_peers) as prediction")

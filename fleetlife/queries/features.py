@@ -9,7 +9,7 @@ from fleetlife.operators.scaling import Scaler, feature_scales
 from fleetlife.queries.catalog import Catalog
 from fleetlife.schema import RAW_FEATURES, READINGS
 from fleetlife.sources.outputs import Output
-from fleetlife.storage import scratch_folder
+from fleetlife.storage import materialize, scratch_folder
 
 
 def unit_lifetimes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def raw_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def standardized_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All training cycles and each last test cycle, scaled by stored statistics of the training cycles."""
     tables = Catalog(spark, sf_dir)
-    train = histories.distinct_cycles(select_readings(tables["train_cycles"], RAW_FEATURES))
+    train = materialize(histories.distinct_cycles(select_readings(tables["train_cycles"], RAW_FEATURES)))
     test = histories.last_rows(select_readings(tables["test_cycles"], RAW_FEATURES))
     with Output(spark, scratch_folder(spark, "scales")).publish() as version:
         scaler = Scaler.from_table(version.write("scales", feature_scales(train, RAW_FEATURES)))

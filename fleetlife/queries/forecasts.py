@@ -9,9 +9,8 @@ from fleetlife.streaming.boards import RunMetrics
 
 
 def _pairs(tables: Catalog) -> DataFrame:
-    estimates = forecasts.current_estimates(tables["forecast_log"])
     points = forecasts.evaluation_points(tables["test_cycles"], tables["test_truth"])
-    return forecasts.pair_with_truth(estimates, points, tables["forecast_runs"])
+    return forecasts.pair_with_truth(tables["forecast_log"], points, tables["forecast_runs"])
 
 
 def run_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
