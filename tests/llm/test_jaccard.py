@@ -32,7 +32,9 @@ def tangled_texts() -> dict[int, str | None]:
     return dict(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts))
 
 
-@pytest.mark.parametrize("width, percent, settings", [(3, 90, SPREAD_OUT), (5, 80, {}), (1, 45, SPREAD_OUT), (2, 100, {})])
+@pytest.mark.parametrize(
+    "width, percent, settings", [(3, 90, SPREAD_OUT), (5, 80, {}), (1, 45, SPREAD_OUT), (2, 100, {})]
+)
 def test_components_and_link_counts_equal_brute_force(spark, width, percent, settings):
     texts = tangled_texts()
     docs = frame(spark, "doc_id long, text string", list(texts.items()))

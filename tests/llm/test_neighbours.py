@@ -66,6 +66,6 @@ def test_clusters_with_a_hot_vector_are_searched_alike_in_any_blocks(spark):
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
     usable = [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [3e-300, 4e-300]), (2, [0.0, 1.0]), (0, [1.0, 0.0])]
-    vectors = frame(spark, VECTORS, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])]).selectExpr("*", "1 as code")
-    found = VectorIndex(vectors).search(vectors.where("vec_id not in (1, 2)"), 5, radius=0)
+    vectors = frame(spark, VECTORS, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])])
+    found = VectorIndex(vectors.selectExpr("*", "1 as code")).search(vectors.where("vec_id not in (1, 2)"), 5, radius=0)
     assert tuples(found) == [(0, 1, 2, pytest.approx(0.6)), (0, 2, 1, -1.0)]

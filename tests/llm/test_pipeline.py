@@ -21,7 +21,8 @@ def test_stages_catch_planted_documents_and_keep_clean_ones(spark, library, tmp_
     copies = {3_000: clean[0], 3_001: clean[1].upper(), 3_002: clean[2] + " indeed", 3_003: "so " + clean[200]}
     docs = [(i, text, ["a", "a", "b", None][i % 4]) for i, text in (clean | junk | toxic | copies).items()]
     labels = [(i, int(i in toxic)) for i in [*clean, *toxic] if i % 5]
-    folder = write_corpus(tmp_path, ("row", "size", "ids"), documents=[*docs, docs[5], (None, prose(), "a")], labels=labels)
+    docs += [docs[5], (None, prose(), "a")]
+    folder = write_corpus(tmp_path, ("row", "size", "ids"), documents=docs, labels=labels)
 
     rows = original = spark.read.parquet(f"{folder}/documents.parquet")
     survivors = {}

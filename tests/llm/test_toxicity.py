@@ -27,7 +27,8 @@ def prose(rng: random.Random, n_words: int, n_insults: int = 0) -> str:
 def model(spark):
     rng = random.Random(3)
     rows = [(i, prose(rng, rng.randrange(20, 200), 3 * (i % 6 == 0)), int(i % 6 == 0)) for i in range(400)]
-    labelled = frame(spark, "doc_id long, text string, toxic int", [*rows, *rows[:9], (None, "x", 1), (500, None, None)])
+    rows += [*rows[:9], (None, "x", 1), (500, None, None)]
+    labelled = frame(spark, "doc_id long, text string, toxic int", rows)
     return fit_toxicity(labelled, labelled)
 
 
