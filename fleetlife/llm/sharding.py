@@ -4,6 +4,9 @@ Linked documents start in random shards. In each round every one of them finds t
 of its neighbours, and as many move as the shards' quotas allow, largest gain first (Ugander and Backstrom,
 "Balanced Label Propagation for Partitioning Massive Graphs", 2013). Documents without links cut no edge
 wherever they are, so they are placed last, and fill every shard up to exactly its share.
+
+Where nearly all documents have links, shards have no room, and documents move only by swaps in which both
+gain. The result is then a local optimum, which can cut many more links than the best placement.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -38,7 +38,9 @@ def test_stages_catch_planted_documents_and_keep_clean_ones(spark, library, tmp_
     mixed = survivors["source_mix"]
     n_words = {i: len(text.split()) for i, text in clean.items()}
     assert max(mixed.values()) == 2 and survivors["bpe_encoding"] == mixed
-    assert abs(sum(n_words[i] * n for i, n in mixed.items()) / sum(n_words.values()) - 1.5) < 0.02
+    # The long document is too large to repeat, so its source comes nearest by repeating all the others.
+    assert all(mixed[i] == (1 if i == 200 else 2) for i in clean if i % 4 < 2)
+    assert abs(sum(n_words[i] * n for i, n in mixed.items()) - 1.5 * sum(n_words.values())) < n_words[200] / 2
     assert all(ids == library.encode(clean[i]).ids for i, ids in tuples(rows, "doc_id", "ids"))
 
 

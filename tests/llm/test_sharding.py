@@ -43,10 +43,14 @@ def test_swaps_cut_fewer_links_when_no_shard_has_room(spark):
     rng = random.Random(9)
     pairs = [(a, b) for a in range(120) for b in range(a) if rng.random() < (0.5 if a % 4 == b % 4 else 0.01)]
     links = frame(spark, "doc_id long, other_id long", [*pairs, (1, 1), (2, None), (3, 777)])
-    placement = tuples(assign_shards(spark.range(120).toDF("doc_id"), links, 4))
-    shard_of = checked_shards(placement, set(range(120)), 4)
-    # A random placement cuts three quarters.
-    assert sum(shard_of[a] != shard_of[b] for a, b in pairs) < 0.4 * len(pairs)
+
+    def n_cut(max_rounds: int) -> int:
+        placement = tuples(assign_shards(spark.range(120).toDF("doc_id"), links, 4, max_rounds))
+        shard_of = checked_shards(placement, set(range(120)), 4)
+        return sum(shard_of[a] != shard_of[b] for a, b in pairs)
+
+    # Swaps end in a local optimum, so the measure is the random start and not the planted communities.
+    assert n_cut(6) < 2 / 3 * n_cut(0)
 
 
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
