@@ -33,6 +33,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_bytes(materialized: DataFrame) -> int:
+    """The size of the files behind a result of `materialize`."""
+    folder = materialized._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return stored_bytes(materialized.sparkSession, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while a block reads them repeatedly. Lost parts are recomputed."""
