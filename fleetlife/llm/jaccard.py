@@ -6,55 +6,28 @@ together, so they collapse into a group; pairs of groups are filtered, and only
 and verified (Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
 
 1. Documents with too many shingles of their own to link with anything drop out, and copies become one set.
-2. The remaining sets get their prefixes and form groups.
+2. Sets of one size that differ only in shingles of their own overlap equally with every other set. They
+   are a family, and one of them is verified for all. Families get their prefixes and form groups.
 3. Groups are dealt into blocks of bounded size. Two blocks whose prefixes meet make a tile.
-4. A task filters a tile's group pairs, verifies their members, and returns a row per set, not per pair.
+4. A task filters a tile's group pairs, verifies their members, and returns a row per member, not per pair.
 5. The tiles' local components are joined up.
 
 No step loses a link. Shingles are compared by 64-bit hashes, and copies by 128-bit hashes of their sets.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.errors import UsageError
 from fleetlife.llm.components import smallest_reachable
 from fleetlife.llm.joins import salted_join
 from fleetlife.llm.runtime import bound_batches, checkpointed
-from fleetlife.llm.shingles import overlaps, shingle_set
+from fleetlife.llm.shingles import Similarity, shingle_set
+from fleetlife.llm.tiles import block_counts, crowd_links, prefix_links
 from fleetlife.operators.ordering import newest
-from fleetlife.session import Limit, full_parallelism
 
-# A block holds about this many sets, where a set counts once for every 1,024 shingles begun.
-BLOCK_SETS = Limit("spark.fleetlife.blockSets", 512, least=1)
-_SHINGLES_PER_UNIT = 1024
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if their sets of `width`-word shingles have a Jaccard similarity of at least `threshold`."""
-
-    width: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.threshold <= 1:
-            raise UsageError("width must be at least 1, and threshold above 0 and at most 1")
-
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as whole numbers, so that a pair exactly on it links."""
-        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
-
-    def reached(self, part: Column | np.ndarray, whole: Column | np.ndarray) -> Column | np.ndarray:
-        """Whether `part / whole` is at least the threshold."""
-        numerator, denominator = self.ratio
-        return part * denominator >= whole * numerator
+_FindLinks = Callable[[DataFrame, Similarity], DataFrame]
 
 
 def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,6 +38,28 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     nothing. Rows without an id are left out, and of rows with one id only the greatest text counts.
     Columns besides `doc_id` and `text` are ignored, and an empty table gives an empty result.
     """
+    return _joined(docs, similarity, _all_links)
+
+
+def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The result of `similar_documents` without `n_links`.
+
+    Counting links means comparing all families of a crowd of near copies with each other. Classes need
+    only enough links to connect it, so here the work grows in proportion to the crowd.
+    """
+    return _joined(docs, similarity, _connecting_links).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One whole row of each of the `duplicate_classes`: the one with the smallest id."""
+    kept = checkpointed(duplicate_classes(docs, similarity).where("doc_id = component_id").select("doc_id"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    tie_break = F.xxhash64(F.col("row").cast("string"))
+    return newest(rows, ["doc_id"], "row.text", tie_break).join(kept, "doc_id").select("row.*")
+
+
+def _joined(docs: DataFrame, similarity: Similarity, find_links: _FindLinks) -> DataFrame:
+    """Collapse documents into sets and families, link those, and hand the outcome back down."""
     bound_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     shingled = checkpointed(_shingled(texts, similarity))
@@ -74,26 +69,18 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
             F.min("doc_id").alias("set_id"), F.count("*").alias("n_copies"), F.first("shingles").alias("shingles")
         )
     )
-    linked = checkpointed(_verified_links(sets, checkpointed(_prefixes(sets, similarity)), similarity))
+    shared_parts = checkpointed(_shared_parts(sets, similarity))
+    families = checkpointed(_families(shared_parts))
+    linked = _linked_sets(shared_parts, families, find_links(families, similarity), similarity)
 
-    roots = smallest_reachable(linked.select("set_id", "local_root")).withColumnRenamed("node", "set_id")
-    degrees = linked.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    per_set = sets.drop("shingles").join(roots, "set_id", "left").join(degrees, "set_id", "left")
-    members = salted_join(candidates.drop("shingles"), checkpointed(per_set), "fingerprint", "doc_id", count="n_copies")
+    per_set = checkpointed(sets.drop("shingles").join(linked, "set_id", "left"))
+    members = salted_join(candidates.drop("shingles"), per_set, "fingerprint", "doc_id", count="n_copies")
     loners = shingled.where(F.col("shingles").isNull()).selectExpr("doc_id", "n_shingles", "doc_id as root", "0L")
     return members.selectExpr(
         "doc_id", "n_shingles", "nvl(root, set_id) as component_id", "n_copies - 1 + nvl(n_links, 0) as n_links"
     ).union(loners)
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One whole row of each component of `similar_documents`: the one with the smallest id."""
-    kept = checkpointed(similar_documents(docs, similarity).where("doc_id = component_id").select("doc_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    tie_break = F.xxhash64(F.col("row").cast("string"))
-    return newest(rows, ["doc_id"], "row.text", tie_break).join(kept, "doc_id").select("row.*")
-
-
 def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`doc_id`, `n_shingles`, and the `shingles` unless too few of them can be in any other document."""
     counted = newest(texts, ["doc_id"], "text").join(checkpointed(_private_counts(texts, similarity)), "doc_id")
@@ -120,12 +107,12 @@ def _private_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return tally.agg(F.expr("if(count_if(not is_shingle) = 1, count_if(is_shingle), 0)").alias("n_private"))
 
 
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """`set_id`, `size`, `prefix`, `group_id` and `anchor` of the sets whose prefix can meet another.
+def _shared_parts(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets whose prefix can meet another: `set_id`, `n_copies`, `size`, `family_id` and what a family shares.
 
-    Shingles of one set alone come first and meet nothing, so the prefix lists only the rest. Sets that
-    differ just in such shingles then share a group. The anchor is the first of the prefix's shingles of the
-    highest order of frequency, which near copies tend to agree on. It only decides who shares a block.
+    Shingles of one set alone come first and meet nothing, so `shingles` and `prefix` list only the rest.
+    The `anchor` is the first of the prefix's shingles of the highest order of frequency, which near copies
+    tend to agree on. It only decides who shares a block.
     """
     postings = sets.select("set_id", F.size("shingles").cast("long").alias("size"), "shingles")
     postings = postings.select("set_id", "size", F.explode("shingles").alias("shingle"))
@@ -135,95 +122,76 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     numerator, denominator = similarity.ratio
     length = F.expr(f"int(size(shared) - (size * {numerator} + {denominator - 1}) div {denominator} + 1)")
-    heads = ordered.where(length > 0).select("set_id", "size", F.slice("shared", 1, length).alias("head"))
-    return heads.selectExpr(
+    heads = ordered.where(length > 0).withColumn("head", F.slice("shared", 1, length))
+    parts = heads.selectExpr(
         "set_id",
         "size",
+        "shared.shingle as shingles",
         "head.shingle as prefix",
         "array_min(transform(head, entry -> (-floor(log2(entry.n_sets)) as rarity, entry))).entry.shingle as anchor",
-    ).withColumn("group_id", _fingerprint("size", "prefix"))
+    )
+    counted = parts.join(sets.select("set_id", "n_copies"), "set_id")
+    return counted.withColumn("family_id", _fingerprint("size", "shingles"))
 
 
-def _routes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per group and anchor of a possible partner: `group_id`, and the anchors `home` and `away`.
+def _families(shared_parts: DataFrame) -> DataFrame:
+    """A row per family, under its smallest `set_id`, with its `n_members` and all their `n_copies`."""
+    families = shared_parts.groupBy("family_id").agg(
+        F.min("set_id").alias("set_id"),
+        F.count("*").alias("n_members"),
+        F.sum("n_copies").alias("n_copies"),
+        *(F.first(name).alias(name) for name in ("size", "shingles", "prefix", "anchor")),
+    )
+    return families.withColumns({"group_id": _fingerprint("size", "prefix"), "is_connected": F.lit(False)})
+
 
-    Each anchor is a struct of its shingle and its number of blocks.
+def _all_links(families: DataFrame, similarity: Similarity) -> DataFrame:
+    return checkpointed(prefix_links(families, similarity))
+
+
+def _connecting_links(families: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links with the same components as all links.
+
+    Each component of several blocks that `crowd_links` finds gets an anchor of its own. The join then
+    compares it with all other families, but not with itself, where a further link would change nothing.
     """
-    groups = checkpointed(prefixes.groupBy("group_id", "size", "prefix", "anchor").agg(F.count("*").alias("n_sets")))
-    units = F.sum(F.col("n_sets") * F.ceil(F.col("size") / _SHINGLES_PER_UNIT))
-    anchors = groups.groupBy("anchor").agg(
-        F.least(F.ceil(units / BLOCK_SETS.of(groups)), F.sum("n_sets")).alias("n_blocks"), F.count("*").alias("n")
-    )
-    homed = salted_join(groups, anchors, "anchor", "group_id", count="n")
-    homed = checkpointed(homed.selectExpr("group_id", "size", "prefix", "n_sets", "(anchor, n_blocks) as home"))
-    postings = homed.withColumn("shingle", F.explode("prefix")).drop("prefix")
-    holders = postings.groupBy("shingle", F.col("home").alias("away")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.sum("n_sets").alias("n_away")
+    early = checkpointed(crowd_links(families, similarity))
+    if early.isEmpty():
+        return _all_links(families, similarity)
+    roots = smallest_reachable(early.select("set_id", "local_root")).withColumnRenamed("node", "set_id")
+    large = block_counts(roots.join(families.select("set_id", "size"), "set_id"), "root").where("n_blocks > 1")
+    connected = salted_join(roots, checkpointed(large), "root", "set_id", count="n_families").select("set_id", "root")
+    regrouped = families.join(connected, "set_id", "left").withColumns(
+        {
+            "anchor": F.coalesce("root", "anchor"),
+            "group_id": F.concat_ws(":", "group_id", "root"),
+            "is_connected": F.col("root").isNotNull(),
+        }
     )
-    may_link = (
-        similarity.reached(F.col("size"), F.col("smallest"))
-        & similarity.reached(F.col("largest"), F.col("size"))
-        & F.expr("home != away or n_away > 1")
-    )
-    meetings = salted_join(postings, holders, "shingle", "group_id")
-    return meetings.where(may_link).select("group_id", "home", "away").distinct()
+    return early.union(_all_links(checkpointed(regrouped), similarity))
 
 
-def _verified_links(sets: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and set that links within it: `set_id`, `local_root` and `n_links`. A pair lies in one tile."""
-    members = prefixes.select("set_id", "group_id")
-    visits = salted_join(members, _routes(prefixes, similarity), "group_id", "set_id").selectExpr(
-        "set_id",
-        "array(home.anchor, pmod(xxhash64(set_id), home.n_blocks)) as block",
-        "explode(transform(sequence(0L, away.n_blocks - 1), part -> array(away.anchor, part))) as other",
+def _linked_sets(shared_parts: DataFrame, families: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
+    """`set_id`, `root` and `n_links` of the sets that link with another.
+
+    The members of a family link with each other if what they share is enough. If not, a link with any
+    other family still connects them all.
+    """
+    roots = smallest_reachable(links.select("set_id", "local_root")).withColumnRenamed("node", "set_id")
+    degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    n_shared = F.size("shingles").cast("long")
+    outcomes = families.join(roots, "set_id", "left").join(degrees, "set_id", "left")
+    per_family = outcomes.select(
+        "family_id",
+        "n_members",
+        F.coalesce("root", "set_id").alias("root"),
+        F.coalesce("n_links", F.lit(0)).alias("n_outside"),
+        F.when(similarity.reached(n_shared, 2 * F.col("size") - n_shared), F.col("n_copies")).alias("n_inside"),
     )
-    visits = visits.selectExpr("set_id", "sort_array(array(block, other)) as tile", "block < other as is_left")
-    # Each set is read once, and copied only on its way to the tiles.
-    tours = visits.groupBy("set_id").agg(F.collect_list(F.struct("tile", "is_left")).alias("visits"))
-    loaded = tours.join(prefixes, "set_id").join(sets, "set_id")
-    tiles = loaded.select("set_id", "n_copies", "group_id", "prefix", "shingles", F.inline("visits"))
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, similarity)
-
-    by_tile = tiles.repartition(full_parallelism(sets.sparkSession), "tile").groupBy("tile")
-    return by_tile.applyInArrow(verify, "set_id long, local_root long, n_links long")
-
-
-def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    shingles = tile["shingles"].combine_chunks()
-    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-    _, first, group_of = np.unique(tile["group_id"].to_numpy(), return_index=True, return_inverse=True)
-
-    # Filter pairs of groups by size, then by prefix.
-    size_fits = similarity.reached(sizes[first, None], sizes[first])
-    prefixes_meet = overlaps(tile["prefix"].take(first).combine_chunks(), np.triu(size_fits & size_fits.T, 1)) > 0
-    group_pairs = prefixes_meet | prefixes_meet.T | np.eye(len(first), dtype=bool)
-
-    # Expand them into pairs of members. A tile of two blocks is for the pairs across them.
-    pairs = np.triu(group_pairs[np.ix_(group_of, group_of)], 1)
-    one_block, other_block = tile["tile"][0].as_py()
-    if one_block != other_block:
-        is_left = tile["is_left"].to_numpy()
-        pairs &= is_left[:, None] != is_left
-    common = overlaps(shingles, pairs)
-    links = pairs & similarity.reached(common, sizes[:, None] + sizes - common)
-    links |= links.T
-
-    ids = tile["set_id"].to_numpy().astype(np.int64)
-    found = {"set_id": ids, "local_root": _local_roots(ids, links), "n_links": links @ tile["n_copies"].to_numpy()}
-    return pa.table(found).filter(links.any(axis=1))
-
-
-def _local_roots(ids: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """The smallest id that each set reaches in a matrix of links."""
-    roots, unvisited = ids.copy(), links.any(axis=1)
-    for seed in np.argsort(ids):
-        frontier = [seed] if unvisited[seed] else []
-        while len(frontier):
-            roots[frontier], unvisited[frontier] = ids[seed], False
-            frontier = np.flatnonzero(links[frontier].any(axis=0) & unvisited)
-    return roots
+    members = shared_parts.select("set_id", "n_copies", "family_id")
+    joined = salted_join(members, checkpointed(per_family), "family_id", "set_id", count="n_members")
+    counted = joined.selectExpr("set_id", "root", "n_outside + nvl(n_inside - n_copies, 0) as n_links")
+    return counted.where("n_links > 0")
 
 
 def _fingerprint(*columns: str) -> Column:

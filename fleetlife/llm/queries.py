@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm.bpe import BytePairCodec
 from fleetlife.llm.extraction import fit_content_model
-from fleetlife.llm.jaccard import Similarity, similar_documents
+from fleetlife.llm.jaccard import similar_documents
 from fleetlife.llm.mixing import Mix, MixSettings, repeating_weights
 from fleetlife.llm.neighbours import VectorIndex
 from fleetlife.llm.pretokens import default_tokenizer_path
 from fleetlife.llm.quality import BASE_RULES, assess
 from fleetlife.llm.runtime import checkpointed
 from fleetlife.llm.sharding import assign_shards, links_within_groups
+from fleetlife.llm.shingles import Similarity
 from fleetlife.llm.tables import read_corpus_table
 from fleetlife.llm.token_counts import TokenCounter, frequent_pretokens
 from fleetlife.llm.token_store import ids_checksum, write_token_store
