@@ -6,12 +6,13 @@ from typing import Any, Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.storage import materialize
+from fleetlife.storage import checkpoint_bytes, materialize
 
 T = TypeVar("T")
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAST_TASK_BYTES = 8 << 20
 _settings_lock = threading.Lock()
 
 
@@ -26,7 +27,10 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows into the shared folder, and release the shuffle files that led to them."""
+    """Compute the rows into the shared folder, and release the shuffle files that led to them.
+
+    A task reads several small files at once, as in a Parquet scan, as long as every core still gets a task.
+    """
     conf = rows.sparkSession.conf
     with _settings_lock:
         before = conf.get(_SHUFFLE_CLEANUP)
@@ -36,7 +40,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
             releasing = rows.select("*")
         finally:
             conf.set(_SHUFFLE_CLEANUP, before)
-    return materialize(releasing)
+    stored = materialize(releasing)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(n_cores, checkpoint_bytes(stored) // _LEAST_TASK_BYTES))
 
 
 class PerWorker(Generic[T]):
