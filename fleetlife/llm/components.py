@@ -1,14 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. The number of edges never grows,
-chains take a logarithmic number of rounds, and every round is checkpointed.
+chains take a logarithmic number of rounds, and every round's result is written to the shared folder.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.joins import salted_join
-from fleetlife.llm.runtime import checkpointed
+from fleetlife.llm.runtime import checkpointed, written
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     downward = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = checkpointed(downward.distinct())
     while not _is_star_forest(links):
-        links = checkpointed(_small_star(checkpointed(_large_star(links))))
+        links = written(_small_star(checkpointed(_large_star(links))))
     return links
 
 

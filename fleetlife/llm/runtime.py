@@ -6,7 +6,7 @@ from typing import Any, Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.storage import checkpoint_bytes, materialize
+from fleetlife.storage import checkpoint_bytes, materialize, scratch_folder
 
 T = TypeVar("T")
 
@@ -45,6 +45,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return stored.coalesce(max(n_cores, checkpoint_bytes(stored) // _LEAST_TASK_BYTES))
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and read them back: for the table that a loop carries between rounds.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply such estimates. Within a few rounds the
+    number has millions of digits and planning stalls. A written table starts again from the size of its files.
+    """
+    location = f"{scratch_folder(rows.sparkSession, 'round')}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 class PerWorker(Generic[T]):
     """An object that each Python worker builds once from broadcast arguments and keeps between tasks.
 
