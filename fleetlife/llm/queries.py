@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlife.llm.affinity import Groups
 from fleetlife.llm.bpe import BytePairCodec
 from fleetlife.llm.extraction import fit_content_model
 from fleetlife.llm.jaccard import similar_documents
@@ -11,7 +12,7 @@ from fleetlife.llm.neighbours import VectorIndex
 from fleetlife.llm.pretokens import default_tokenizer_path
 from fleetlife.llm.quality import BASE_RULES, assess
 from fleetlife.llm.runtime import checkpointed
-from fleetlife.llm.sharding import assign_shards, links_within_groups
+from fleetlife.llm.sharding import assign_shards
 from fleetlife.llm.shingles import Similarity
 from fleetlife.llm.tables import read_corpus_table
 from fleetlife.llm.token_counts import TokenCounter, frequent_pretokens
@@ -95,7 +96,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     texts = read_corpus_table(spark, sf_dir, "documents").selectExpr("doc_id", "binary(nvl(text, '')) as bytes")
     digests = texts.selectExpr("doc_id", "length(bytes) + 16L size", "crc32(bytes) crc", "unhex(sha2(bytes, 256)) sha")
     digests = checkpointed(newest(digests, ["doc_id"], "sha"))
-    placed = digests.join(assign_shards(digests, links_within_groups(digests, "sha"), N_SHARDS), "doc_id")
+    placed = digests.join(assign_shards(digests, Groups(digests, "sha"), N_SHARDS), "doc_id")
     return placed.selectExpr(
         "doc_id", "size", "crc as text_crc32", "'rows' as law", "shard", "slot", "int(null) as grown_shard"
     )

@@ -9,48 +9,35 @@ Where nearly all documents have links, shards have no room, and documents move o
 gain. The result is then a local optimum, which can cut many more links than the best placement.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.errors import UsageError
-from fleetlife.llm.joins import broadcast_if_small, salted_join
-from fleetlife.llm.runtime import checkpointed
+from fleetlife.llm.affinity import Groups, Links
+from fleetlife.llm.joins import broadcast_if_small
+from fleetlife.llm.runtime import checkpointed, written
 from fleetlife.operators.ordering import number_rows
 
 
-def links_within_groups(docs: DataFrame, group: Column | str) -> DataFrame:
-    """Link each `doc_id` to `other_id`, the smallest id with the same non-null `group` value.
-
-    That is one link per document, however large its group.
-    """
-    members = docs.select("doc_id", group).toDF("doc_id", "group").dropna()
-    hubs = members.groupBy("group").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n")).where("n > 1")
-    linked = salted_join(members, checkpointed(hubs), "group", "doc_id", count="n")
-    return linked.where("doc_id != other_id").select("doc_id", "other_id")
-
-
-def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int, max_rounds: int = 12) -> DataFrame:
+def assign_shards(docs: DataFrame, affinity: Links | Groups, n_shards: int, max_rounds: int = 12) -> DataFrame:
     """Per `doc_id`, its `shard` from 0 and its `slot`, which counts from 0 within the shard without gaps.
 
-    The shards' row counts are at most one apart, so a group larger than a shard is split. `links` has
-    `doc_id` and `other_id`; their direction and repeats mean nothing, and null or unknown ends are ignored.
-    Rounds end when no move is possible, or after `max_rounds`. Ties go to smaller ids, so reruns agree.
+    The shards' row counts are at most one apart, so a group larger than a shard is split.
+    Rounds end when no move is possible, or after `max_rounds`. Ids decide all ties, so reruns agree.
     Rows without an id are left out, rows with one id count once, and no documents give no rows.
     """
     if n_shards < 1:
         raise UsageError("n_shards must be at least 1")
-    pairs = links.select("doc_id", "other_id").where("doc_id != other_id")
-    both_ways = pairs.selectExpr("inline(array((doc_id, other_id), (other_id as doc_id, doc_id as other_id)))")
-    edges = checkpointed(both_ways.distinct())
-    nodes = checkpointed(_shuffled_nodes(docs, edges))
+    nodes = checkpointed(_shuffled_nodes(docs, affinity.linked_ids))
     shards = _Shards(n_shards, nodes.count())
 
     placed = nodes.where("is_linked").select("doc_id", (F.col("rank") % n_shards).cast("int").alias("shard"))
     for _ in range(max_rounds):
-        moves = _granted_moves(checkpointed(_wishes(placed, edges)), shards.room(placed), n_shards)
+        room = broadcast_if_small(checkpointed(shards.room(placed)), n_shards)
+        moves = _granted_moves(checkpointed(affinity.wishes(placed, room)), room, n_shards)
         if moves is None:
             break
-        placed = checkpointed(placed.join(moves, "doc_id", "left").selectExpr("doc_id", "nvl(target, shard) as shard"))
+        placed = written(placed.join(moves, "doc_id", "left").selectExpr("doc_id", "nvl(target, shard) as shard"))
 
     linked = number_rows(placed, ["shard"], "doc_id", "place").selectExpr("doc_id", "shard", "place - 1 as slot")
     return linked.union(shards.fill(nodes.where("not is_linked"), placed))
@@ -92,42 +79,22 @@ class _Shards:
         return in_run.selectExpr("doc_id", "shard", "load + rank - first as slot")
 
 
-def _shuffled_nodes(docs: DataFrame, edges: DataFrame) -> DataFrame:
+def _shuffled_nodes(docs: DataFrame, linked_ids: DataFrame) -> DataFrame:
     """`doc_id`, `is_linked`, and a pseudo-random `rank` from 0 among the linked or the unlinked documents."""
-    mentions = docs.selectExpr("doc_id", "false as is_link").dropna().union(edges.selectExpr("doc_id", "true"))
+    mentions = docs.selectExpr("doc_id", "false as is_link").dropna().union(linked_ids.selectExpr("doc_id", "true"))
     nodes = mentions.groupBy("doc_id").agg(F.expr("any(not is_link) as known"), F.expr("any(is_link) as is_linked"))
     # The hash of a whole number is one to one, so this order has no ties.
     known = nodes.where("known").select("doc_id", "is_linked", F.xxhash64("doc_id").alias("lot"))
     return number_rows(known, ["is_linked"], "lot", "place").selectExpr("doc_id", "is_linked", "place - 1 as rank")
 
 
-def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """The documents that have more neighbours in a `target` than in their own `shard`.
-
-    `priority` orders them by gain. `follows` says whether a neighbour in the target has a smaller id.
-    """
-    neighbours = salted_join(edges, placed.toDF("other_id", "target"), "other_id", "doc_id")
-    votes = neighbours.groupBy("doc_id", "target").agg(F.count("*").alias("n"), F.min("other_id").alias("leader"))
-    by_document = votes.join(placed, "doc_id").groupBy("doc_id", "shard")
-    choices = by_document.agg(
-        F.expr("min((-n as loss, leader, target)) as best"), F.expr("sum(if(target = shard, n, 0)) as n_here")
-    )
-    return choices.where("best.loss + n_here < 0").selectExpr(
-        "doc_id",
-        "shard",
-        "best.target",
-        "best.leader < doc_id as follows",
-        "(best.loss + n_here as loss, best.leader, doc_id) as priority",
-    )
-
-
 def _granted_moves(wishes: DataFrame, room: DataFrame, n_shards: int) -> DataFrame | None:
     """`doc_id` and `target` of this round's moves, or None if no wish can be granted.
 
     Two neighbours that moved at once would only trade places. So either those move that follow a smaller
     id, or the others, whichever are more.
     """
-    lanes = checkpointed(_lane_quotas(wishes, broadcast_if_small(room.selectExpr("shard as target", "room"), n_shards)))
+    lanes = checkpointed(_lane_quotas(wishes, room.selectExpr("shard as target", "room")))
     totals = lanes.groupBy("follows").agg(F.sum("quota").alias("granted"), F.sum("demand").alias("wished")).collect()
     side = max(totals, key=lambda total: (total.granted, total.follows), default=None)
     if side is None or side.granted == 0:

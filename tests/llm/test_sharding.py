@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from fleetlife.llm.sharding import assign_shards, links_within_groups, write_shards
+from fleetlife.llm.affinity import Groups, Links
+from fleetlife.llm.sharding import assign_shards, write_shards
 from tests.llm.support import SPREAD_OUT
 from tests.support import frame, session_settings, tuples
 
@@ -22,7 +23,7 @@ def checked_shards(placement: list[tuple], ids: set[int], n_shards: int) -> dict
 def test_groups_stay_whole_and_odd_rows_count_as_stated(spark):
     rows = [(i * 10**12, f"g{i % 23}" if i < 80 else None) for i in range(403)]
     docs = frame(spark, "doc_id long, shard string", [*rows, *rows[:50], (None, "g1")])
-    placement = tuples(assign_shards(docs, links_within_groups(docs, "shard"), 5))
+    placement = tuples(assign_shards(docs, Groups(docs, "shard"), 5))
     shard_of = checked_shards(placement, {doc_id for doc_id, _ in rows}, 5)
     shards_by_group = defaultdict(set)
     for doc_id, group in rows[:80]:
@@ -32,17 +33,34 @@ def test_groups_stay_whole_and_odd_rows_count_as_stated(spark):
 
 def test_a_group_of_a_third_fills_its_shard_and_no_plan_changes_that(spark):
     docs = frame(spark, "doc_id long, text string", [(i, "same" if i % 3 == 0 else str(i)) for i in range(240)])
-    placement = tuples(assign_shards(docs, links_within_groups(docs, "text"), 8))
+    placement = tuples(assign_shards(docs, Groups(docs, "text"), 8))
     shard_of = checked_shards(placement, set(range(240)), 8)
     assert max(Counter(shard_of[i] for i in range(0, 240, 3)).values()) == 30
+    assert len({shard_of[i] for i in range(0, 240, 3)}) == 3
     with session_settings(spark, SPREAD_OUT):
-        assert tuples(assign_shards(docs.repartition(3), links_within_groups(docs, "text"), 8)) == placement
+        assert tuples(assign_shards(docs.repartition(3), Groups(docs, "text"), 8)) == placement
+
+
+def test_a_group_of_many_shards_gathers_and_splits_no_small_group(spark):
+    group_of = {i: -1 if i < 1_000 else i // 3 if i < 1_600 else None for i in range(3_000)}
+    docs = frame(spark, "doc_id long, part long", list(group_of.items()))
+    shard_of = checked_shards(tuples(assign_shards(docs, Groups(docs, "part"), 20)), set(group_of), 20)
+    n_shards = Counter(group for group, _ in {(group_of[i], shard_of[i]) for i in range(1_600)})
+    # The large group would fill 7 empty shards, and 9 beside an even share of the small groups.
+    assert n_shards.pop(-1) <= 9
+    assert set(n_shards.values()) == {1}
+
+
+def test_swaps_unite_most_copies_when_every_document_has_one(spark):
+    docs = spark.range(2_000).selectExpr("id as doc_id", "id div 2 as text")
+    shard_of = checked_shards(tuples(assign_shards(docs, Groups(docs, "text"), 4)), set(range(2_000)), 4)
+    assert sum(shard_of[i] == shard_of[i + 1] for i in range(0, 2_000, 2)) > 850
 
 
 def test_swaps_cut_fewer_links_when_no_shard_has_room(spark):
     rng = random.Random(9)
     pairs = [(a, b) for a in range(120) for b in range(a) if rng.random() < (0.5 if a % 4 == b % 4 else 0.01)]
-    links = frame(spark, "doc_id long, other_id long", [*pairs, (1, 1), (2, None), (3, 777)])
+    links = Links(frame(spark, "doc_id long, other_id long", [*pairs, (1, 1), (2, None), (3, 777)]))
 
     def n_cut(max_rounds: int) -> int:
         placement = tuples(assign_shards(spark.range(120).toDF("doc_id"), links, 4, max_rounds))
@@ -55,7 +73,7 @@ def test_swaps_cut_fewer_links_when_no_shard_has_room(spark):
 
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     docs = frame(spark, "doc_id long, text string, slot string", [(i, None if i == 2 else "t", "x") for i in range(7)])
-    placement = assign_shards(docs, frame(spark, "doc_id long, other_id long", []), 3)
+    placement = assign_shards(docs, Links(frame(spark, "doc_id long, other_id long", [])), 3)
     write_shards(docs, placement, str(tmp_path / "out"))
     files = sorted((tmp_path / "out").glob("shard=*/*.parquet"))
     written = [doc_id for file in files for doc_id in pq.ParquetFile(file).read()["doc_id"].to_pylist()]
