@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from fleetlife.errors import UsageError
 from fleetlife.llm.affinity import Groups, Links
-from fleetlife.llm.joins import broadcast_if_small
+from fleetlife.llm.joins import HOT_KEY_ROWS, broadcast_if_small
 from fleetlife.llm.runtime import checkpointed, written
 from fleetlife.operators.ordering import number_rows
 
+# How many rows make a task: of a table of ids, and of a table of counts to which every task contributes.
+_IDS_PER_TASK = 1_000_000
+_COUNTS_PER_TASK = 10_000
+
 
 def assign_shards(docs: DataFrame, affinity: Links | Groups, n_shards: int, max_rounds: int = 12) -> DataFrame:
     """Per `doc_id`, its `shard` from 0 and its `slot`, which counts from 0 within the shard without gaps.
@@ -29,7 +33,9 @@ def assign_shards(docs: DataFrame, affinity: Links | Groups, n_shards: int, max_
     if n_shards < 1:
         raise UsageError("n_shards must be at least 1")
     nodes = checkpointed(_shuffled_nodes(docs, affinity.linked_ids))
-    shards = _Shards(n_shards, nodes.count())
+    n_documents = nodes.count()
+    shards = _Shards(n_shards, n_documents)
+    n_tasks = max(docs.sparkSession.sparkContext.defaultParallelism, n_documents // _IDS_PER_TASK)
 
     placed = nodes.where("is_linked").select("doc_id", (F.col("rank") % n_shards).cast("int").alias("shard"))
     for _ in range(max_rounds):
@@ -37,7 +43,8 @@ def assign_shards(docs: DataFrame, affinity: Links | Groups, n_shards: int, max_
         moves = _granted_moves(checkpointed(affinity.wishes(placed, room)), room, n_shards)
         if moves is None:
             break
-        placed = written(placed.join(moves, "doc_id", "left").selectExpr("doc_id", "nvl(target, shard) as shard"))
+        moved = placed.join(moves, "doc_id", "left").selectExpr("doc_id", "nvl(target, shard) as shard")
+        placed = written(moved.coalesce(n_tasks))
 
     linked = number_rows(placed, ["shard"], "doc_id", "place").selectExpr("doc_id", "shard", "place - 1 as slot")
     return linked.union(shards.fill(nodes.where("not is_linked"), placed))
@@ -64,7 +71,8 @@ class _Shards:
         """Per `shard`, its `load` and the `room` that is left."""
         every_shard = placed.sparkSession.range(self._n_shards).selectExpr("int(id) as shard", "0 as n")
         loads = placed.selectExpr("shard", "1 as n").union(every_shard).groupBy("shard").agg(F.sum("n").alias("load"))
-        return loads.withColumn("room", F.expr(f"{self._share}L + int(shard < {self._n_larger}) - load"))
+        room = F.expr(f"{self._share}L + int(shard < {self._n_larger}) - load")
+        return _in_few_tasks(loads, self._n_shards).withColumn("room", room)
 
     def fill(self, ranked: DataFrame, placed: DataFrame) -> DataFrame:
         """Give each shard the next run of ranks that fits its room."""
@@ -79,6 +87,11 @@ class _Shards:
         return in_run.selectExpr("doc_id", "shard", "load + rank - first as slot")
 
 
+def _in_few_tasks(counts: DataFrame, max_rows: int) -> DataFrame:
+    """Finish an aggregation of bounded size in as few tasks as it needs. After one, windows need no shuffle."""
+    return counts.coalesce(max_rows // _COUNTS_PER_TASK + 1)
+
+
 def _shuffled_nodes(docs: DataFrame, linked_ids: DataFrame) -> DataFrame:
     """`doc_id`, `is_linked`, and a pseudo-random `rank` from 0 among the linked or the unlinked documents."""
     mentions = docs.selectExpr("doc_id", "false as is_link").dropna().union(linked_ids.selectExpr("doc_id", "true"))
@@ -94,22 +107,31 @@ def _granted_moves(wishes: DataFrame, room: DataFrame, n_shards: int) -> DataFra
     Two neighbours that moved at once would only trade places. So either those move that follow a smaller
     id, or the others, whichever are more.
     """
-    lanes = checkpointed(_lane_quotas(wishes, room.selectExpr("shard as target", "room")))
-    totals = lanes.groupBy("follows").agg(F.sum("quota").alias("granted"), F.sum("demand").alias("wished")).collect()
-    side = max(totals, key=lambda total: (total.granted, total.follows), default=None)
+    lanes = checkpointed(_lane_quotas(wishes, room.selectExpr("shard as target", "room"), n_shards))
+    totals = lanes.groupBy("follows").agg(
+        F.sum("quota").alias("granted"), F.sum("demand").alias("wished"), F.max("demand").alias("longest_queue")
+    )
+    side = max(_in_few_tasks(totals, 2).collect(), key=lambda total: (total.granted, total.follows), default=None)
     if side is None or side.granted == 0:
         return None
     movers = wishes.where(F.col("follows") == side.follows)
     if side.granted < side.wished:
         quotas = broadcast_if_small(lanes.where(F.col("follows") == side.follows), n_shards**2)
-        queued = number_rows(movers, ["shard", "target"], "priority", "place")
-        movers = queued.join(quotas, ["shard", "target"]).where("place <= quota")
+        movers = _queued(movers, side.longest_queue).join(quotas, ["shard", "target"]).where("place <= quota")
     return movers.select("doc_id", "target")
 
 
-def _lane_quotas(wishes: DataFrame, room: DataFrame) -> DataFrame:
+def _queued(movers: DataFrame, longest_queue: int) -> DataFrame:
+    """Add each wish's `place` in its lane. Queues that are too long for one task are numbered in ranges."""
+    if longest_queue > HOT_KEY_ROWS.of(movers):
+        return number_rows(movers, ["shard", "target"], "priority", "place")
+    return movers.withColumn("place", F.row_number().over(Window.partitionBy("shard", "target").orderBy("priority")))
+
+
+def _lane_quotas(wishes: DataFrame, room: DataFrame, n_shards: int) -> DataFrame:
     """How many may move from a `shard` to a `target`: as many as come back, and a part of the target's room."""
     lanes = wishes.groupBy("follows", "shard", "target").agg(F.count("*").alias("demand"))
+    lanes = _in_few_tasks(lanes, 2 * n_shards**2)
     both_ways = Window.partitionBy("follows", F.least("shard", "target"), F.greatest("shard", "target"))
     swaps = F.least("demand", F.sum("demand").over(both_ways) - F.col("demand"))
     lanes = lanes.withColumn("swaps", swaps).withColumn("excess", F.col("demand") - F.col("swaps"))
