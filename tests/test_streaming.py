@@ -3,7 +3,7 @@
 import re
 from datetime import UTC, datetime, timedelta
 from random import Random
-from threading import Event
+from threading import Barrier, Event, current_thread, main_thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -258,3 +258,26 @@ def test_a_refit_that_was_cut_short_is_made_up_for_after_a_restart(spark, awkwar
     job = retrain(tables, tables, str(tmp_path))
     assert set(tuples(job.result(), "model_version")) == {(1,)}
     assert set(tuples(job.catch_up(), "model_version")) == {(2,)}
+
+
+@pytest.mark.parametrize("first_fit_fails", [False, True])
+def test_an_early_refit_runs_beside_the_first_fit_and_is_published_after_it(
+    spark, awkward_tables, tmp_path, monkeypatch, first_fit_fails
+):
+    tables, both_fits = Catalog(spark, awkward_tables), Barrier(2)
+
+    def fit_together(*arguments):
+        both_fits.wait(timeout=300)
+        if first_fit_fails and current_thread() is main_thread():
+            raise RuntimeError("stopped on purpose")
+        return fit_boosted_trees(*arguments)
+
+    monkeypatch.setattr(retraining, "fit_boosted_trees", fit_together)
+    job = retrain(tables, tables, str(tmp_path))
+    if first_fit_fails:
+        with pytest.raises(RuntimeError, match="on purpose"):
+            retrain(tables, tables, str(tmp_path)).catch_up()
+        assert not job.models.live_versions()
+        monkeypatch.undo()
+    ((model_version, n_train),) = set(tuples(job.catch_up(), "model_version", "n_train"))
+    assert model_version == 2 and n_train > run_sql(awkward_tables, features_sql.TRAINING_SET).num_rows
