@@ -84,6 +84,25 @@ def test_shapley_values_equal_the_average_over_all_feature_orders(seed):
     assert model.predict(values) == pytest.approx([total("abcde")])
 
 
+def test_a_large_batch_gets_the_values_of_single_rows_without_further_integrals(monkeypatch):
+    draw = Random(1)
+    nodes = [node for tree in range(4) for node in random_tree(draw, tree, 7).values()]
+    explainer = TreeExplainer(ensemble(nodes, "abcde"))
+    values = np.array([draw.choices([0, 1, 2, 2.5, 4, math.nan], k=600) for _ in "abcde"])
+    one_by_one = np.hstack([explainer.attributions(values[:, [row]]) for row in range(600)])
+    exp, n_integrands = np.exp, []
+
+    def counted_exp(exponents):
+        n_integrands[-1] += exponents.size
+        return exp(exponents)
+
+    monkeypatch.setattr(np, "exp", counted_exp)
+    for n_rows in (100, 600):
+        n_integrands.append(0)
+        assert explainer.attributions(values[:, :n_rows]) == pytest.approx(one_by_one[:, :n_rows], abs=1e-10)
+    assert n_integrands[0] == n_integrands[1] > 0
+
+
 def test_attributions_of_a_small_tree(spark):
     rows = frame(spark, "unit long, a double, b double, c double", [(1, 0, 1, None)])
     assert tuples(attributions(rows, ensemble(SMALL_TREE))) == [
